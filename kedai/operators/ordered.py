@@ -1,7 +1,7 @@
 """Whole-table ordered computations split into range buckets.
 
 A window with no partition key runs in one task. These operators instead cut the
-order column into quantile ranges, do the ordered work inside each range in
+order column into equal-width ranges, do the ordered work inside each range in
 parallel, and stitch ranges together with a tiny per-range table (carries or
 offsets) that is broadcast back. The per-range table has one row per bucket.
 """
@@ -16,13 +16,17 @@ DEFAULT_BUCKETS = 64
 
 
 def _bucket_column(df: DataFrame, order_col: str, buckets: int) -> Column:
-    """Range bucket of ``order_col``: the number of quantile cut points at or below it."""
+    """Range bucket 0 .. buckets-1 of ``order_col`` over equal-width ranges between
+    its minimum and maximum (taken by scalar subqueries, evaluated once)."""
     if buckets <= 1:
         return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.percentile_approx(F.col(order_col), probs, 10000).alias("c")).scalar()
-    x = F.col(order_col)
-    return F.coalesce(F.size(F.filter(cuts, lambda b: b <= x)), F.lit(0))
+    bounds = df.agg(F.min(order_col).cast("double").alias("lo"),
+                    F.max(order_col).cast("double").alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    width = (hi - lo + 1.0) / buckets
+    b = F.floor((F.col(order_col).cast("double") - lo) / width).cast("int")
+    return F.least(F.greatest(F.coalesce(b, F.lit(0)), F.lit(0)), F.lit(buckets - 1))
 
 
 def fill_forward_global(df: DataFrame, order_col: str, value: str,
