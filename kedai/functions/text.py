@@ -15,10 +15,10 @@ def normal_name(c: Column) -> Column:
 def parse_integer(c: Column) -> Column:
     """Trimmed text of an optional minus sign and digits -> bigint, else NULL."""
     t = strip_space(c)
-    return F.when(t.rlike(INTEGER_TEXT), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def parse_decimal(c: Column, type_name: str = "decimal(5,3)") -> Column:
     """Trimmed numeric text -> decimal, else NULL."""
     t = strip_space(c)
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.try_cast(t, type_name))
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.try_cast(type_name))
