@@ -20,15 +20,15 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], values: Sequence[str], s
 
 
 def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], values: Sequence[str],
-          seq: str, id_col: str | None = None, buckets: int = 64) -> DataFrame:
+          seq: str, id_col: str | None = None, buckets: int = 64, id_start: int | None = None) -> DataFrame:
     """Upsert ``batch`` into ``target`` on ``keys``: new keys are inserted, known keys
-    take the batch's ``values``. With ``id_col``, new keys get ids above the target's
-    largest id and known keys keep theirs."""
+    take the batch's ``values``. With ``id_col``, new keys get ids above ``id_start``
+    (default: the target's largest id) and known keys keep theirs."""
     incoming = last_per_key(batch, keys, values, seq)
     if target is None:
         out = incoming
         if id_col:
-            out = hashed_dense_ids(out, keys, 0, id_col, buckets).select(id_col, *keys, *values)
+            out = hashed_dense_ids(out, keys, id_start or 0, id_col, buckets).select(id_col, *keys, *values)
         return out
     t = target.select(*([id_col] if id_col else []), *keys, *values).withColumn("_t", F.lit(True))
     b = incoming.select(*[F.col(c).alias("_b_" + c) for c in incoming.columns], F.lit(True).alias("_b"))
@@ -41,7 +41,8 @@ def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], value
     merged = j.select(F.col(id_col), *cols)
     known = merged.filter(F.col(id_col).isNotNull())
     fresh = merged.filter(F.col(id_col).isNull()).drop(id_col)
-    top = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
+    top = id_start if id_start is not None else target.agg(
+        F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
     fresh = hashed_dense_ids(fresh, keys, top, id_col, buckets)
     return known.unionByName(fresh.select(id_col, *keys, *values))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, functions as F
 
 from kedai import schemas as S
 from kedai.operators import rows
@@ -69,6 +69,21 @@ def clean_promotions(promotions: DataFrame) -> DataFrame:
     return run_steps(promotions.select(*PROMO_OUT), promotion_steps())
 
 
+def clean_orders_isolate_by(lines: DataFrame, batch_col: str) -> DataFrame:
+    """Default order cleaning applied to each ``batch_col`` value on its own rows only.
+
+    Equivalent to cleaning every batch separately, done in one pass: the batch
+    column joins the dedup key and the date-alignment group.
+    """
+    d = lines.select(*ORDER_OUT, batch_col)
+    d = rows.keep_last(d, S.ORDER_DEDUP_KEY + [batch_col], SEQ)
+    d = rows.drop_nulls(d, ["quantity", "sales_date"])
+    d = rows.drop_nulls(d, ["order_id", "menu_id"])
+    d = rows.drop_negatives(d, S.ORDER_NUMERIC)
+    w = Window.partitionBy("order_id", batch_col)
+    return d.withColumn("sales_date", F.min_by("sales_date", SEQ).over(w))
+
+
 def clean_orders_fill(lines: DataFrame) -> DataFrame:
     """Imputing order cleaning: median quantity, dates filled within an order,
     then invalid rows dropped and dates aligned."""
