@@ -152,7 +152,7 @@ def export_staged_promotions_csv(spark: SparkSession, tables_dir: str, path: str
 
 # -- batch-by-batch staging of orders per load day -------------------------------
 
-DAYS_PER_COMMIT = 90
+DAYS_PER_COMMIT = 120
 
 
 def _utc_midnight(d: dt.date) -> F.Column:

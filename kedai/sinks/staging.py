@@ -113,19 +113,25 @@ class StagingTable:
         partitions; ``max_id`` is the largest id ever issued by the table. Batches already named in the log are skipped, so replaying
         a committed batch changes nothing.
         """
-        prev = self.latest()
-        if prev is None:
+        history = self.history()
+        if not history:
             raise FileNotFoundError(f"staging table at {self.root} does not exist")
-        todo = [b for b in batches if b not in set(self.committed_batches())]
+        prev = history[-1]
+        done = {b for c in history for b in c.batches}
+        todo = [b for b in batches if b not in done]
         if batches and not todo:
             return prev
+        # The batch is read twice (touched partitions, then the merge); keep it
+        # cached so its cleaning runs once. Lost blocks are recomputed from lineage.
+        batch = batch.persist()
         touched = [r[0] for r in batch.select(self.part_of().alias("_p")).distinct().collect()]
-        target = self.current(touched)
+        target = self._read_paths([prev.parts[p] for p in sorted(touched) if p in prev.parts])
         merged = merge(target, batch, prev.max_id)
         token = f"{prev.commit + 1:06d}-{uuid.uuid4().hex[:8]}"
         vdir = f"{self.root}/data/v={token}"
         (merged.select(*self.schema.fieldNames(), self.part_of().alias("_part"))
                .write.partitionBy("_part").parquet(vdir))
+        batch.unpersist()
         if interrupt_before_commit:
             raise StagingInterrupted(f"stopped after writing {vdir}, before its commit record")
         parts = dict(prev.parts)
