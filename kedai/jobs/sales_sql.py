@@ -60,6 +60,19 @@ promo_c AS (
     AND id >= 0 AND disc_value >= 0 AND max_disc >= 0
 )"""
 
+STAGED_ORDERS_TWO_RUNS = """
+staged_orders AS (
+  SELECT order_id, menu_id, sales_date, quantity FROM run2
+  UNION ALL
+  SELECT order_id, menu_id, sales_date, quantity FROM run1 r
+  WHERE NOT EXISTS (SELECT 1 FROM run2 s WHERE s.order_id = r.order_id AND s.menu_id = r.menu_id
+                    AND s.sales_date = r.sales_date)
+)"""
+
+# All cleaned lines staged as one batch.
+STAGED_ORDERS_ONE_BATCH = _clean_orders_cte("allrun", "ol") + """,
+staged_orders AS (SELECT order_id, menu_id, sales_date, quantity FROM allrun)"""
+
 # Staged tables: two order runs split at 2023-01-01 UTC; menu and promotions in one batch.
 STAGED_CTES = ",".join([
     TYPED_ORDER_LINES_CTE,
@@ -67,14 +80,7 @@ STAGED_CTES = ",".join([
     "\nrun2_src AS (SELECT * FROM ol WHERE landed_at >= TIMESTAMPTZ '2023-01-01 00:00:00+00')",
     _clean_orders_cte("run1", "run1_src"),
     _clean_orders_cte("run2", "run2_src"),
-    """
-staged_orders AS (
-  SELECT order_id, menu_id, sales_date, quantity FROM run2
-  UNION ALL
-  SELECT order_id, menu_id, sales_date, quantity FROM run1 r
-  WHERE NOT EXISTS (SELECT 1 FROM run2 s WHERE s.order_id = r.order_id AND s.menu_id = r.menu_id
-                    AND s.sales_date = r.sales_date)
-)""",
+    STAGED_ORDERS_TWO_RUNS,
     CLEAN_MENU_CTE,
     """
 staged_menu AS (
@@ -203,3 +209,7 @@ SELECT sales_date,
 FROM d
 WINDOW w AS (PARTITION BY year(sales_date), month(sales_date) ORDER BY sales_date
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+# The daily mart of a whole refresh, which stages every cleaned line as one batch.
+SALES_MART_REFRESH_SQL = DAILY_SALES_TREND_SQL.replace(STAGED_ORDERS_TWO_RUNS, STAGED_ORDERS_ONE_BATCH)
