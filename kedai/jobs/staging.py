@@ -161,12 +161,13 @@ def _utc_midnight(d: dt.date) -> F.Column:
 
 def stage_order_days(spark: SparkSession, lines: DataFrame, table: StagingTable,
                      days_per_commit: int = DAYS_PER_COMMIT, max_commits: int | None = None,
-                     interrupt_before_commit: bool = False) -> int:
+                     interrupt_before_commit: bool = False, on_commit=None) -> int:
     """Stage typed order lines one UTC load day at a time, resuming after the last committed day.
 
     Each day is cleaned on its own rows, then upserted in day order; a commit
     carries ``days_per_commit`` consecutive days and records them, so a rerun
-    skips committed days. Returns the number of commits made.
+    skips committed days. ``on_commit(cleaned_batch)`` runs after each commit.
+    Returns the number of commits made.
     """
     table.create_if_absent()
     day_col = utc_day(F.col("landed_at"))
@@ -184,6 +185,8 @@ def stage_order_days(spark: SparkSession, lines: DataFrame, table: StagingTable,
         cleaned = cleaning.clean_orders_isolate_by(batch.withColumn("_day", day_col), "_day")
         table.commit_merge(cleaned, order_merge("_day"), batches=[d.isoformat() for d in chunk],
                            interrupt_before_commit=interrupt_before_commit)
+        if on_commit is not None:
+            on_commit(cleaned)
         made += 1
     return made
 

@@ -103,10 +103,22 @@ class StagingTable:
         return self._read_paths([c.parts[p] for p in sorted(names)])
 
     # -- writing ----------------------------------------------------------
+    def _written_parts(self, vdir: str) -> set[str]:
+        """Partition values present in a freshly written version folder."""
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("_part", T.StringType())])
+        try:
+            df = self.spark.read.schema(schema).parquet(vdir)
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+                return set()
+            raise
+        return {str(r[0]) for r in df.select("_part").distinct().collect()}
+
     def commit_merge(self, batch: DataFrame,
                      merge: Callable[[DataFrame, DataFrame, int], DataFrame],
                      batches: Sequence[str] = (), id_col: str | None = "id",
-                     interrupt_before_commit: bool = False) -> Commit:
+                     interrupt_before_commit: bool = False,
+                     touched: Sequence[str] | None = None) -> Commit:
         """Merge ``batch`` into the partitions it touches and commit the result.
 
         ``merge(target, batch, max_id)`` returns the new content of the touched
@@ -124,7 +136,9 @@ class StagingTable:
         # The batch is read twice (touched partitions, then the merge); keep it
         # cached so its cleaning runs once. Lost blocks are recomputed from lineage.
         batch = batch.persist()
-        touched = [r[0] for r in batch.select(self.part_of().alias("_p")).distinct().collect()]
+        if touched is None:
+            touched = [r[0] for r in batch.select(self.part_of().alias("_p")).distinct().collect()]
+        touched = list(touched)
         target = self._read_paths([prev.parts[p] for p in sorted(touched) if p in prev.parts])
         merged = merge(target, batch, prev.max_id)
         token = f"{prev.commit + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -135,11 +149,16 @@ class StagingTable:
         if interrupt_before_commit:
             raise StagingInterrupted(f"stopped after writing {vdir}, before its commit record")
         parts = dict(prev.parts)
+        written = self._written_parts(vdir)
         for p in touched:
-            parts[p] = f"{vdir}/_part={p}"
+            if p in written:
+                parts[p] = f"{vdir}/_part={p}"
+            else:
+                parts.pop(p, None)
         max_id = prev.max_id
         if id_col:
-            top = self._read_paths([f"{vdir}/_part={p}" for p in touched]).agg(F.max(id_col)).first()[0]
+            top = self._read_paths([f"{vdir}/_part={p}" for p in touched if p in written]).agg(
+                F.max(id_col)).first()[0]
             max_id = max(max_id, top or 0)
         c = Commit(prev.commit + 1, parts, max_id, list(todo) if batches else [])
         self._append_record(c)

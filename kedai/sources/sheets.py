@@ -26,7 +26,7 @@ MENU_SHEET = {"menu_id": "int", "brand": "text", "name": "text", "price": "int",
 PROMOTION_SHEET = {"id": "int", "start_date": "iso_date", "end_date": "iso_date", "disc_value": "rate",
                    "max_disc": "int"}
 
-_PARSERS = {
+PARSERS = {
     "int": parse_integer,
     "text": lambda c: c,
     "sales_date": parse_sales_date,
@@ -66,7 +66,7 @@ def typed_rows(grids: DataFrame, sheet_name: str, layout: Mapping[str, str],
                keep: tuple[str, ...] = ("fetch_id",)) -> DataFrame:
     """Successful reads of one sheet -> typed rows (keep..., row_no, layout columns)."""
     rows = grid_rows(successful(grids, sheet_name), keep)
-    return rows.select(*keep, "row_no", *[_PARSERS[kind](cell(c)).alias(c) for c, kind in layout.items()])
+    return rows.select(*keep, "row_no", *[PARSERS[kind](cell(c)).alias(c) for c, kind in layout.items()])
 
 
 def long_cells(grids: DataFrame) -> DataFrame:
