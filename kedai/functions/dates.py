@@ -4,20 +4,23 @@ from pyspark.sql import Column, functions as F
 
 # A sale day as written at the source: four-digit year, then one- or two-digit
 # month and day, separated consistently by "/" or by "-".
-SLASH_DATE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+SALES_DATE = r"^[0-9]{4}([/-])[0-9]{1,2}\1[0-9]{1,2}$"
 DASH_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
+# White space trimmed from both ends of text cells: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_sales_date(c: Column) -> Column:
     """Text sale date -> date. Other forms, empty text and impossible days give NULL."""
     t = strip_space(c)
-    return (F.when(t.rlike(SLASH_DATE), F.try_to_date(t, "yyyy/M/d"))
-             .when(t.rlike(DASH_DATE), F.try_to_date(t, "yyyy-M-d")))
+    return F.when(t.rlike(SALES_DATE), F.try_to_date(F.translate(t, "-", "/"), "yyyy/M/d"))
 
 
 def parse_iso_date(c: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from kedai.operators.joins import BROADCAST_MAX_ROWS, rows_at_most
 from kedai.plans import cleaning, marts, pricing, staging
 from kedai.sources import tables
 
@@ -17,9 +18,22 @@ def staged_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return orders, menu, promos
 
 
+def dimension_bounds(spark: SparkSession, tables_dir: str) -> tuple[bool, bool]:
+    """Whether the staged menu and the promotion days are provably small enough to broadcast.
+
+    Staged menu rows never outnumber the landed menu rows, and staged promotion days
+    never outnumber the days of all landed ranges, so both are bounded from the raw
+    tables with one cheap pass each.
+    """
+    menu_small = rows_at_most(tables.menu_prices(spark, tables_dir).select("line_no"))
+    p = tables.promotions(spark, tables_dir).filter(F.col("start_date") <= F.col("end_date"))
+    days = p.agg(F.coalesce(F.sum(F.datediff("end_date", "start_date") + 1), F.lit(0))).first()[0]
+    return menu_small, days <= BROADCAST_MAX_ROWS
+
+
 def daily_sales_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced and discounted staged order lines."""
-    return pricing.daily_sales_transaction(*staged_tables(spark, tables_dir))
+    return pricing.daily_sales_transaction(*staged_tables(spark, tables_dir), *dimension_bounds(spark, tables_dir))
 
 
 def daily_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,10 +15,20 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``known_small`` is the caller's proof from a cheaper bound (for example the row
+    count of the raw table the side is derived from); without it the side is counted.
+    """
+    if known_small is None:
+        known_small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if known_small else df
+
+
+def rows_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows (a Parquet scan counts from its footers)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def validity_intervals(versions: DataFrame, key: str, start: str, end_col: str = "_valid_to") -> DataFrame:
@@ -31,7 +41,8 @@ def validity_intervals(versions: DataFrame, key: str, start: str, end_col: str =
 
 
 def asof_join(lines: DataFrame, versions: DataFrame, key: str, line_date: str, version_date: str,
-              version_cols: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              version_cols: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+              known_small: bool | None = None) -> DataFrame:
     """Left as-of join: each line gets the version of its ``key`` with the greatest
     ``version_date`` on or before ``line_date``. Unmatched lines keep NULL version columns.
 
@@ -39,7 +50,7 @@ def asof_join(lines: DataFrame, versions: DataFrame, key: str, line_date: str, v
     """
     iv = validity_intervals(versions.select(key, version_date, *version_cols), key, version_date)
     iv = iv.withColumnRenamed(key, "_vkey")
-    iv = bounded_broadcast(iv, max_broadcast_rows)
+    iv = bounded_broadcast(iv, max_broadcast_rows, known_small)
     cond = ((F.col(key) == F.col("_vkey")) & (F.col(line_date) >= F.col(version_date))
             & (F.col("_valid_to").isNull() | (F.col(line_date) < F.col("_valid_to"))))
     return lines.join(iv, cond, "left").drop("_vkey", "_valid_to")
@@ -52,14 +63,15 @@ def expand_days(ranges: DataFrame, start: str, end: str, day_col: str = "day") -
 
 
 def interval_join(lines: DataFrame, ranges: DataFrame, line_date: str, start: str, end: str,
-                  range_cols: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  range_cols: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                  known_small: bool | None = None) -> DataFrame:
     """Left point-in-interval join: every (line, range) with start <= date <= end,
     and one row with NULL range columns for a line that no range covers.
 
     Ranges are expanded to days so the join is an equi-join on the date.
     """
     days = expand_days(ranges.select(start, end, *range_cols), start, end, "_day").drop(start, end)
-    days = bounded_broadcast(days, max_broadcast_rows)
+    days = bounded_broadcast(days, max_broadcast_rows, known_small)
     return lines.join(days, F.col(line_date) == F.col("_day"), "left").drop("_day")
 
 

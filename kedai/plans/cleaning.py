@@ -29,10 +29,20 @@ def order_steps_isolate() -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
         ("missing_measures", lambda d: rows.drop_nulls(d, ["quantity", "sales_date"])),
         ("missing_keys", lambda d: rows.drop_nulls(d, ["order_id", "menu_id"])),
         ("negatives", lambda d: rows.drop_negatives(d, S.ORDER_NUMERIC)),
-        ("align_dates", lambda d: rows.align_to_first(d, "order_id", SEQ, "sales_date")),
+        ("align_dates", lambda d: rows.align_to_first(by_order(d), "order_id", SEQ, "sales_date")),
     ]
 
 
+def by_order(d: DataFrame) -> DataFrame:
+    """Hash-partition deduplicated lines by order.
+
+    After dedup an order holds at most one row per item, so no order can be hot;
+    every later per-order or per-line step (date alignment, staging keys, the
+    latest version per line) then reuses this partitioning instead of shuffling.
+    """
+    return d.repartition("order_id")
+
+
 def menu_steps_isolate() -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
     return [
         ("dedup", lambda d: rows.keep_last(d, S.MENU_DEDUP_KEY, SEQ)),
@@ -79,7 +89,7 @@ def clean_orders_isolate_by(lines: DataFrame, batch_col: str) -> DataFrame:
     d = rows.keep_last(d, S.ORDER_DEDUP_KEY + [batch_col], SEQ)
     d = rows.drop_nulls(d, ["quantity", "sales_date"])
     d = rows.drop_nulls(d, ["order_id", "menu_id"])
-    d = rows.drop_negatives(d, S.ORDER_NUMERIC)
+    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC))
     w = Window.partitionBy("order_id", batch_col)
     return d.withColumn("sales_date", F.min_by("sales_date", SEQ).over(w))
 
@@ -92,7 +102,7 @@ def clean_orders_fill(lines: DataFrame) -> DataFrame:
     d = rows.fill_forward_in_group(d, "order_id", SEQ, "sales_date")
     d = rows.drop_nulls(d, ["sales_date"])
     d = rows.drop_nulls(d, ["order_id", "menu_id"])
-    d = rows.drop_negatives(d, S.ORDER_NUMERIC)
+    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC))
     return rows.align_to_first(d, "order_id", SEQ, "sales_date")
 
 

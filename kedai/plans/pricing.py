@@ -22,11 +22,15 @@ TRANSACTION_COLUMNS = [
 ]
 
 
-def attach_versions(orders: DataFrame, menu: DataFrame, keep_cols=("line_no",)) -> DataFrame:
-    """As-of join of order lines to menu versions on menu_id and sale date."""
+def attach_versions(orders: DataFrame, menu: DataFrame, keep_cols=("line_no",),
+                    menu_small: bool | None = None) -> DataFrame:
+    """As-of join of order lines to menu versions on menu_id and sale date.
+
+    ``menu_small`` says the menu is proven small enough to broadcast (None: count it).
+    """
     cols = [c for c in keep_cols if c in orders.columns]
     base = orders.select(*cols, "order_id", "menu_id", "quantity", "sales_date")
-    return asof_join(base, menu, "menu_id", "sales_date", "effective_date", VERSION_COLS)
+    return asof_join(base, menu, "menu_id", "sales_date", "effective_date", VERSION_COLS, known_small=menu_small)
 
 
 def latest_version_per_item(priced: DataFrame) -> DataFrame:
@@ -51,17 +55,18 @@ def date_pair_rank(first: Column, second: Column) -> Column:
     return hi * F.lit(1 << 22) + lo
 
 
-def versioned_lines(orders: DataFrame, menu: DataFrame) -> DataFrame:
+def versioned_lines(orders: DataFrame, menu: DataFrame, menu_small: bool | None = None) -> DataFrame:
     """Kept, version-matched lines before promotions are paired."""
-    return latest_version_per_item(attach_versions(orders, menu, keep_cols=()))
+    return latest_version_per_item(attach_versions(orders, menu, keep_cols=(), menu_small=menu_small))
 
 
-def apply_promotions(lines: DataFrame, promotions: DataFrame) -> DataFrame:
+def apply_promotions(lines: DataFrame, promotions: DataFrame, days_small: bool | None = None) -> DataFrame:
     """Pair lines with covering promotions and compute the discounted money columns."""
     promos = promotions.select("start_date", "end_date",
                                F.col("disc_value").alias("_rate"), F.col("max_disc").alias("_cap"),
                                F.lit(True).alias("_matched"))
-    j = interval_join(lines, promos, "sales_date", "start_date", "end_date", ["_rate", "_cap", "_matched"])
+    j = interval_join(lines, promos, "sales_date", "start_date", "end_date", ["_rate", "_cap", "_matched"],
+                      known_small=days_small)
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     disc = capped_discount(F.col("price"), F.col("_rate"), F.col("_cap"), matched)
     after = (F.col("price") - disc).cast(MONEY)
@@ -77,6 +82,11 @@ def apply_promotions(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales_transaction(orders: DataFrame, menu: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Staged orders, menu and promotions -> priced, discounted order lines."""
-    return apply_promotions(versioned_lines(orders, menu), promotions)
+def daily_sales_transaction(orders: DataFrame, menu: DataFrame, promotions: DataFrame,
+                            menu_small: bool | None = None, days_small: bool | None = None) -> DataFrame:
+    """Staged orders, menu and promotions -> priced, discounted order lines.
+
+    ``menu_small`` and ``days_small`` carry the caller's proof that the menu and the
+    promotion days fit a broadcast; None counts them.
+    """
+    return apply_promotions(versioned_lines(orders, menu, menu_small), promotions, days_small)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from kedai import schemas as S
 from kedai.operators.upsert import merge, merge_keep_first
-from kedai.plans.cleaning import clean_orders_isolate
+from kedai.operators.rows import keep_last
+from kedai.plans.cleaning import clean_orders_isolate, clean_orders_isolate_by
 
 # Orders staged by the first run landed before this instant (UTC); the second run
 # stages the rest.
@@ -40,10 +41,17 @@ def stage_orders(target: DataFrame | None, batch: DataFrame, with_ids: bool = Fa
                  id_col="id" if with_ids else None)
 
 
-def staged_orders_two_runs(lines: DataFrame, with_ids: bool = False) -> DataFrame:
-    """The staged order table after run 1 inserts and run 2 upserts."""
-    run1, run2 = order_runs(lines)
-    return stage_orders(stage_orders(None, run1, with_ids), run2, with_ids)
+def staged_orders_two_runs(lines: DataFrame, split: dt.datetime = SECOND_RUN_FROM) -> DataFrame:
+    """The staged order table's business columns after run 1 inserts and run 2 upserts.
+
+    One pass: both runs are cleaned together with the run as an extra key, then per
+    staging key the later run's row wins, which is what upserting run 2 into run 1
+    leaves behind.
+    """
+    tagged = lines.withColumn("_run", F.when(landed_before(split), F.lit(1)).otherwise(F.lit(2)))
+    cleaned = clean_orders_isolate_by(tagged, "_run")
+    staged = keep_last(cleaned.select(*S.ORDER_STAGING_KEY, *ORDER_VALUES, "_run"), S.ORDER_STAGING_KEY, "_run")
+    return staged.select(*S.ORDER_STAGING_KEY, *ORDER_VALUES)
 
 
 def staged_menu(cleaned_menu: DataFrame, with_ids: bool = False) -> DataFrame:

@@ -17,8 +17,23 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan over the cluster's cores when it arrives in fewer splits.
+
+    A table stored as one large row group is read by a single task; spreading it
+    on its unique position column lets the per-row typing run in parallel. A table
+    already read in at least as many splits as there are cores is left alone, so
+    large tables never pay the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def raw_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_ORDER_LINES).parquet(_path(tables_dir, "order_lines"))
+    raw = spark.read.schema(schemas.RAW_ORDER_LINES).parquet(_path(tables_dir, "order_lines"))
+    return spread(raw, "line_no")
 
 
 def conform_order_lines(raw: DataFrame) -> DataFrame:
