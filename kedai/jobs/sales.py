@@ -101,3 +101,20 @@ def top_items_per_month(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     w = Window.partitionBy("Year", "Month").orderBy(F.desc("gross_revenue"), F.asc("menu_id"))
     ranked = g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("Year", "Month", "rank", "menu_id", "gross_revenue")
+
+
+def weekly_brand_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost, units, discount and margins per (week year, Monday-based week, brand).
+
+    Weeks are kept apart by the year of their Monday; unpriced lines form a NULL brand.
+    """
+    from kedai.functions.dates import week_number, week_year
+    from kedai.functions.money import margin_pct
+    tx = daily_sales_transaction(spark, tables_dir)
+    g = tx.groupBy(week_year(F.col("sales_date")).alias("week_year"), week_number(F.col("sales_date")).alias("week"),
+                   "brand").agg(
+        F.sum("total_price_befdisc").alias("gross_revenue"), F.sum("total_price_afdisc").alias("net_revenue"),
+        F.sum("total_cogs").alias("total_cogs"), F.sum("quantity").alias("total_quantity"),
+        F.sum("disc_value").alias("total_discount"))
+    return g.select("*", margin_pct(F.col("gross_revenue"), F.col("total_cogs")).alias("margin_befdisc"),
+                    margin_pct(F.col("net_revenue"), F.col("total_cogs")).alias("margin_afdisc"))

@@ -213,3 +213,15 @@ WINDOW w AS (PARTITION BY year(sales_date), month(sales_date) ORDER BY sales_dat
 
 # The daily mart of a whole refresh, which stages every cleaned line as one batch.
 SALES_MART_REFRESH_SQL = DAILY_SALES_TREND_SQL.replace(STAGED_ORDERS_TWO_RUNS, STAGED_ORDERS_ONE_BATCH)
+
+WEEKLY_BRAND_SALES_SQL = "WITH " + TRANSACTION_CTES + f""",
+g AS (
+  SELECT {_WEEK_YEAR} AS week_year, {_WEEK} AS week, brand,
+         CAST(SUM(total_price_befdisc) AS BIGINT) AS gross_revenue,
+         CAST(SUM(total_price_afdisc) AS DECIMAL(38,3)) AS net_revenue, CAST(SUM(total_cogs) AS BIGINT) AS total_cogs,
+         CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(disc_value) AS DECIMAL(38,3)) AS total_discount
+  FROM tx GROUP BY ALL
+)
+SELECT *, CASE WHEN gross_revenue <> 0 THEN CAST(gross_revenue - total_cogs AS DOUBLE) / CAST(gross_revenue AS DOUBLE) * 100 END AS margin_befdisc,
+       CASE WHEN net_revenue <> 0 THEN CAST(net_revenue - total_cogs AS DOUBLE) / CAST(net_revenue AS DOUBLE) * 100 END AS margin_afdisc
+FROM g"""

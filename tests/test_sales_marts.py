@@ -16,6 +16,7 @@ CASES = [
     (sales.menu_item_sales, sales_sql.MENU_ITEM_SALES_SQL),
     (sales.top_items_per_month, sales_sql.TOP_ITEMS_PER_MONTH_SQL),
     (sales.running_month_to_date, sales_sql.RUNNING_MONTH_TO_DATE_SQL),
+    (sales.weekly_brand_sales, sales_sql.WEEKLY_BRAND_SALES_SQL),
 ]
 
 
