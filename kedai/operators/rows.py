@@ -66,9 +66,11 @@ def align_to_first(df: DataFrame, group: str, order_col: str, value: str) -> Dat
 def fill_forward_in_group(df: DataFrame, group: str, order_col: str, value: str) -> DataFrame:
     """Fill a NULL ``value`` from the nearest earlier non-NULL row of its group.
 
-    Rows whose group key is NULL are left as they are.
+    Rows whose group key is NULL are left as they are; each of them forms its own
+    window partition, so NULL keys, however many, never gather in one task.
     """
-    w = (Window.partitionBy(group).orderBy(order_col)
+    lone = F.when(F.col(group).isNull(), F.col(order_col))
+    w = (Window.partitionBy(F.col(group), lone).orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled = F.last(F.col(value), ignorenulls=True).over(w)
     return df.withColumn(value, F.when(F.col(group).isNotNull(), filled).otherwise(F.col(value)))
