@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from kedai.functions.dates import utc_day
-from kedai.jobs.staging import DAYS_PER_COMMIT, StagingDatabase, stage_order_days
+from kedai.jobs.staging import StagingDatabase, stage_order_days
 from kedai.plans import marts, pricing
 from kedai.sinks.staging import StagingTable
 from kedai.streaming.orders import order_stream, run_to_end
@@ -62,19 +62,36 @@ def refresh_daily_mart(mart: StagingTable, staged: DataFrame, menu: DataFrame, p
     mart.commit_merge(fresh, replace_days, id_col=None, touched=months)
 
 
-def stage_complete_days(spark: SparkSession, buffer_dir: str, db: StagingDatabase, mart: StagingTable | None,
-                        menu: DataFrame | None, promos: DataFrame | None, include_last: bool,
-                        days_per_commit: int = DAYS_PER_COMMIT) -> None:
-    """Stage buffered days not yet committed: those before the newest day, or all at the end."""
-    schema = T.StructType(list(_BUFFER_FIELDS))
+def _pending_arrivals(spark: SparkSession, buffer_dir: str, last: str | None) -> DataFrame | None:
+    """Buffered lines of the micro-batches that still hold uncommitted load days.
+
+    Each micro-batch records its newest load day, so only batches newer than the
+    last committed day are read: the work per batch follows the pending data, not
+    everything that ever arrived.
+    """
     try:
-        buf = spark.read.schema(schema).parquet(buffer_dir)
+        epochs = (spark.read.schema(EPOCH_SCHEMA).option("recursiveFileLookup", True)
+                  .json(f"{buffer_dir}/_epochs").collect())
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e):
-            return
+            return None
         raise
+    wanted = sorted({r.epoch for r in epochs if r.max_day is not None and (last is None or r.max_day.isoformat() > last)})
+    if not wanted:
+        return None
+    schema = T.StructType(list(_BUFFER_FIELDS))
+    return spark.read.schema(schema).parquet(*[f"{buffer_dir}/epoch={e}" for e in wanted])
+
+
+def stage_complete_days(spark: SparkSession, buffer_dir: str, db: StagingDatabase, mart: StagingTable | None,
+                        menu: DataFrame | None, promos: DataFrame | None, include_last: bool,
+                        days_per_commit: int) -> None:
+    """Stage buffered days not yet committed: those before the newest day, or all at the end."""
     done = db.orders.committed_batches()
     last = max(done) if done else None
+    buf = _pending_arrivals(spark, buffer_dir, last)
+    if buf is None:
+        return
     if last is not None:
         buf = buf.filter(F.col("landed_date") > F.lit(last).cast("date"))
     if not include_last:
@@ -90,6 +107,8 @@ def stage_complete_days(spark: SparkSession, buffer_dir: str, db: StagingDatabas
     stage_order_days(spark, buf.drop("landed_date"), db.orders, days_per_commit, on_commit=after_commit)
 
 
+EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("max_day", T.DateType())])
+
 _BUFFER_FIELDS = [
     T.StructField("line_no", T.LongType()), T.StructField("landed_at", T.TimestampType()),
     T.StructField("order_id", T.LongType()), T.StructField("menu_id", T.LongType()),
@@ -100,12 +119,13 @@ _BUFFER_FIELDS = [
 
 def stream_stage_orders(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
                         menu: DataFrame | None = None, promos: DataFrame | None = None,
-                        days_per_commit: int = DAYS_PER_COMMIT, max_files_per_trigger: int | None = None,
+                        days_per_commit: int = 366, max_files_per_trigger: int | None = None,
                         finish: bool = True) -> StagingDatabase:
     """Stage each complete load day as it arrives; with ``finish``, stage the last day at the end.
 
     With ``menu`` and ``promos`` (staged tables), the daily mart below ``root`` is
-    refreshed after every commit.
+    refreshed after every commit. A micro-batch already bounds how many days
+    arrive at once, so by default all its complete days go into one commit.
     """
     db = StagingDatabase(spark, f"{root.rstrip('/')}/staging")
     db.create_if_absent()
@@ -113,8 +133,13 @@ def stream_stage_orders(spark: SparkSession, landing_dir: str, root: str, checkp
     buffer_dir = f"{root.rstrip('/')}/arrivals"
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
-        (df.withColumn("landed_date", utc_day(F.col("landed_at")))
-           .write.mode("overwrite").partitionBy("landed_date").parquet(f"{buffer_dir}/epoch={epoch_id}"))
+        # A rerun of the same micro-batch overwrites its own folder and record.
+        arrived = df.withColumn("landed_date", utc_day(F.col("landed_at")))
+        arrived.write.mode("overwrite").parquet(f"{buffer_dir}/epoch={epoch_id}")
+        newest = spark.read.schema(T.StructType(list(_BUFFER_FIELDS))).parquet(
+            f"{buffer_dir}/epoch={epoch_id}").agg(F.max("landed_date")).first()[0]
+        spark.createDataFrame([(epoch_id, newest)], EPOCH_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            f"{buffer_dir}/_epochs/batch-{epoch_id}")
         stage_complete_days(spark, buffer_dir, db, mart, menu, promos, False, days_per_commit)
 
     q = (order_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(on_batch)
