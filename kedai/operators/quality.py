@@ -108,3 +108,8 @@ def outlier_cells(df: DataFrame, id_col: str, numeric_cols: Sequence[str]) -> Da
                                z_score(df, c, stats).alias("z_score")) for c in numeric_cols])
     out = df.select(id_col, F.explode(cells).alias("_c")).select(id_col, "_c.*")
     return out.filter(F.abs(F.col("z_score")) > Z_LIMIT)
+
+
+def finding_message(table: Column, check: Column, column: Column, n_rows: Column, pct: Column) -> Column:
+    """One readable line per finding: table, check, column, count and percentage to three decimals."""
+    return F.format_string("%s table, %s check on %s: %d rows (%.3f%%)", table, check, column, n_rows, pct)

@@ -38,7 +38,10 @@ def write_quarantine(df: DataFrame, root: str, table_name: str, run_date: dt.dat
 
 
 def append_findings(findings: DataFrame, root: str, run_ts: dt.datetime) -> DataFrame:
-    """Append findings with the run's date and time; returns them as stored."""
+    """Append findings with the run's date and time and a readable message; returns them as stored."""
+    from kedai.operators.quality import finding_message
+    findings = findings.withColumn("message", finding_message(
+        F.col("table_name"), F.col("check_name"), F.col("column_name"), F.col("n_rows"), F.col("pct")))
     stamped = findings.select(
         F.lit(run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp").alias("logged_at"),
         "*", F.lit(run_ts.astimezone(dt.timezone.utc).date()).alias("run_date"))

@@ -68,3 +68,15 @@ def test_quarantine_rerun_replaces_date_and_empty_writes_header(spark, small_dir
     path = write_quarantine(empty, root, "none", day)
     parts = [f for f in os.listdir(path) if f.startswith("part")]
     assert [open(os.path.join(path, p)).read() for p in parts] == ["line_no,x\n"]
+
+
+def test_findings_are_stored_with_time_and_message(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="kedai-f-")
+    ts = dt.datetime(2024, 3, 4, 5, 6, 7, tzinfo=dt.timezone.utc)
+    quality.quality_report(spark, small_dir, root, ts)
+    quality.quality_report(spark, small_dir, root, ts + dt.timedelta(hours=1))
+    stored = spark.read.parquet(root)
+    assert stored.select("logged_at").distinct().count() == 2
+    row = stored.filter("check_name = 'missing'").first()
+    assert row.message.startswith(f"{row.table_name} table, missing check on {row.column_name}: {row.n_rows} rows (")
+    assert str(row.run_date) == "2024-03-04"
