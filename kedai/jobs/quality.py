@@ -38,9 +38,12 @@ def quality_findings(typed: dict[str, DataFrame], first_only: bool = False) -> D
     return out
 
 
-def quarantine(typed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Flagged rows per table; duplicates alone never flag a row."""
-    return {name: quality.flag_rows(df, CHECKS[name][0], CHECKS[name][1]) for name, df in typed.items()}
+def quarantine(typed: dict[str, DataFrame], include_duplicates: bool = False) -> dict[str, DataFrame]:
+    """Flagged rows per table. By default duplicates alone never flag a row;
+    ``include_duplicates`` also quarantines every row whose duplicate key repeats."""
+    return {name: quality.flag_rows(df, CHECKS[name][0], CHECKS[name][1],
+                                    CHECKS[name][2] if include_duplicates else None)
+            for name, df in typed.items()}
 
 
 def quality_report(spark: SparkSession, tables_dir: str, findings_dir: str | None = None,

@@ -92,13 +92,30 @@ def profile(df: DataFrame, table_name: str, data_cols: Sequence[str], numeric_co
                       "n_rows", (100.0 * F.col("n_rows") / F.col("_total")).alias("pct"))
 
 
-def flag_rows(df: DataFrame, data_cols: Sequence[str], numeric_cols: Sequence[str]) -> DataFrame:
-    """Rows with a missing value, a negative number or an outlier in any column, each once."""
+def flag_rows(df: DataFrame, data_cols: Sequence[str], numeric_cols: Sequence[str],
+              duplicate_key: Sequence[str] | None = None) -> DataFrame:
+    """Rows with a missing value, a negative number or an outlier in any column, each once.
+
+    With ``duplicate_key``, rows whose key repeats are flagged too. Repeated keys
+    are found by a partially aggregated count and joined back, so a hot key never
+    gathers in one window partition.
+    """
     stats = column_stats(df, numeric_cols)
-    cond = any_of([missing(df, c) for c in data_cols]
-                  + [F.coalesce(F.col(c) < 0, F.lit(False)) for c in numeric_cols]
-                  + [is_outlier(df, c, stats) for c in numeric_cols])
-    return df.filter(cond)
+    conds = ([missing(df, c) for c in data_cols]
+             + [F.coalesce(F.col(c) < 0, F.lit(False)) for c in numeric_cols]
+             + [is_outlier(df, c, stats) for c in numeric_cols])
+    if not duplicate_key:
+        return df.filter(any_of(conds))
+    from kedai.operators.joins import bounded_broadcast
+    repeated = (df.groupBy(*duplicate_key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                  .select(*[F.col(k).alias("_d_" + k) for k in duplicate_key], F.lit(True).alias("_dup")))
+    cond = None
+    for k in duplicate_key:
+        c = F.col(k).eqNullSafe(F.col("_d_" + k))
+        cond = c if cond is None else cond & c
+    j = df.join(bounded_broadcast(repeated), cond, "left")
+    flagged = j.filter(any_of(conds + [F.coalesce(F.col("_dup"), F.lit(False))]))
+    return flagged.select(*df.columns)
 
 
 def outlier_cells(df: DataFrame, id_col: str, numeric_cols: Sequence[str]) -> DataFrame:

@@ -80,3 +80,11 @@ def test_findings_are_stored_with_time_and_message(spark, small_dir):
     row = stored.filter("check_name = 'missing'").first()
     assert row.message.startswith(f"{row.table_name} table, missing check on {row.column_name}: {row.n_rows} rows (")
     assert str(row.run_date) == "2024-03-04"
+
+
+def test_quarantine_can_include_duplicates(spark):
+    df = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, None, 2), (4, None, 2), (5, "b", 3)],
+                               "line_no long, k string, x long")
+    assert ops.flag_rows(df, ["x"], [], None).count() == 0
+    got = sorted(r.line_no for r in ops.flag_rows(df, ["x"], [], ["k"]).collect())
+    assert got == [1, 2, 3, 4]
