@@ -62,11 +62,26 @@ def order_basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("price").isNull()).cast("int").alias("n_unpriced"))
 
 
-def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+class ForeignKeyViolation(ValueError):
+    """Raised by a strict foreign-key check that found orphan lines."""
+
+
+def orphan_lines(lines: DataFrame, menu: DataFrame, strict: bool = False) -> DataFrame:
+    """Lines whose menu_id equals no menu row's menu_id (a later-dated version still counts).
+
+    Report only, unless ``strict``: then any orphan raises ForeignKeyViolation, so a
+    caller can refuse to stage the batch.
+    """
+    menu_ids = bounded_broadcast(menu.select("menu_id").distinct())
+    orphans = lines.join(menu_ids, "menu_id", "left_anti").select("line_no", "order_id", "menu_id")
+    if strict and not orphans.isEmpty():
+        raise ForeignKeyViolation("order lines reference menu items that are not staged")
+    return orphans
+
+
+def orphan_order_items(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Cleaned lines whose item has no staged menu version at all."""
-    menu_ids = bounded_broadcast(_staged_menu(spark, tables_dir).select("menu_id").distinct())
-    lines = _clean_lines(spark, tables_dir)
-    return lines.join(menu_ids, "menu_id", "left_anti").select("line_no", "order_id", "menu_id")
+    return orphan_lines(_clean_lines(spark, tables_dir), _staged_menu(spark, tables_dir), strict)
 
 
 def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,3 +44,12 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_matches_sql_small(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), sql, small_dir)
+
+
+def test_strict_foreign_key_check_raises(spark):
+    lines = spark.createDataFrame([(1, 10, 7), (2, 10, 8)], "line_no long, order_id long, menu_id long")
+    menu = spark.createDataFrame([(7,)], "menu_id long")
+    assert [r.line_no for r in lookups.orphan_lines(lines, menu).collect()] == [2]
+    with pytest.raises(lookups.ForeignKeyViolation):
+        lookups.orphan_lines(lines, menu, strict=True)
+    assert lookups.orphan_lines(lines.filter("menu_id = 7"), menu, strict=True).count() == 0
