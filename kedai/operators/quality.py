@@ -31,12 +31,19 @@ def _present(df: DataFrame, c: str) -> Column:
     return F.when(~missing(df, c), F.col(c).cast("double"))
 
 
-def column_stats(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Scalar subquery: struct of mean and population deviation per column (over present values)."""
+def column_stats(df: DataFrame, cols: Sequence[str], propagate_nulls: bool = False) -> Column:
+    """Scalar subquery: struct of mean and population deviation per column (over present values).
+
+    With ``propagate_nulls`` a column holding any missing value gets no deviation,
+    so it reports no outliers, as a check over raw values with NULLs would.
+    """
     parts = []
     for c in cols:
         x = _present(df, c)
-        parts += [F.avg(x).alias(f"{c}__mean"), F.stddev_pop(x).alias(f"{c}__sd")]
+        sd = F.stddev_pop(x)
+        if propagate_nulls:
+            sd = F.when(F.count_if(missing(df, c)) == 0, sd)
+        parts += [F.avg(x).alias(f"{c}__mean"), sd.alias(f"{c}__sd")]
     return df.agg(F.struct(*parts).alias("s")).scalar()
 
 
@@ -57,14 +64,16 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def profile(df: DataFrame, table_name: str, data_cols: Sequence[str], numeric_cols: Sequence[str],
-            duplicate_key: Sequence[str] | None, first_only: bool = False) -> DataFrame:
+            duplicate_key: Sequence[str] | None, first_only: bool = False,
+            propagate_nulls: bool = False) -> DataFrame:
     """Findings of one table: (table_name, check_name, column_name, severity, n_rows, pct).
 
     One row per non-zero count; pct = 100 x n_rows / table rows. With
     ``first_only`` the negative and outlier checks report only their first
-    offending column, as a check that stops at the first problem would.
+    offending column, as a check that stops at the first problem would;
+    ``propagate_nulls`` disables outliers in columns with missing values.
     """
-    stats = column_stats(df, numeric_cols)
+    stats = column_stats(df, numeric_cols, propagate_nulls)
     counts = [F.count(F.lit(1)).alias("_total")]
     entries = []
     for c in data_cols:

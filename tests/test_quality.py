@@ -88,3 +88,12 @@ def test_quarantine_can_include_duplicates(spark):
     assert ops.flag_rows(df, ["x"], [], None).count() == 0
     got = sorted(r.line_no for r in ops.flag_rows(df, ["x"], [], ["k"]).collect())
     assert got == [1, 2, 3, 4]
+
+
+def test_propagate_nulls_disables_outliers(spark):
+    rows = [(i, 0) for i in range(20)] + [(20, 100), (21, None)]
+    df = spark.createDataFrame(rows, "line_no long, x long")
+    plain = {(r.check_name, r.column_name): r.n_rows for r in ops.profile(df, "t", ["x"], ["x"], None).collect()}
+    strict = {(r.check_name, r.column_name): r.n_rows
+              for r in ops.profile(df, "t", ["x"], ["x"], None, propagate_nulls=True).collect()}
+    assert plain[("outlier", "x")] == 1 and ("outlier", "x") not in strict
