@@ -62,3 +62,12 @@ def test_csv_seq_follows_file_order_and_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_sheet_source_kind_loads_typed_tables(spark, small_dir):
+    got = {r.table_name: r.n_rows for r in ingest.ingest_sales_tables(spark, small_dir, "sheets").collect()}
+    assert set(got) == {"order", "menu", "promotion"}
+    assert got["order"] > 0
+    loaded = ingest.load_sales_tables(spark, small_dir, "sheets")
+    assert loaded["order"].columns == ["line_no", "order_id", "menu_id", "quantity", "sales_date"]
+    assert loaded["order"].select("line_no").distinct().count() == loaded["order"].count()
