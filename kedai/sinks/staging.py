@@ -103,16 +103,17 @@ class StagingTable:
         return self._read_paths([c.parts[p] for p in sorted(names)])
 
     # -- writing ----------------------------------------------------------
-    def _written_parts(self, vdir: str) -> set[str]:
-        """Partition values present in a freshly written version folder."""
+    def _written_summary(self, vdir: str, id_col: str | None) -> dict:
+        """Partition value -> largest id (None without ids) of a freshly written version folder."""
         schema = T.StructType(list(self.schema.fields) + [T.StructField("_part", T.StringType())])
         try:
             df = self.spark.read.schema(schema).parquet(vdir)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return set()
+                return {}
             raise
-        return {str(r[0]) for r in df.select("_part").distinct().collect()}
+        top = F.max(id_col) if id_col else F.lit(None).cast("long")
+        return {str(r[0]): r[1] for r in df.groupBy("_part").agg(top.alias("m")).collect()}
 
     def commit_merge(self, batch: DataFrame,
                      merge: Callable[[DataFrame, DataFrame, int], DataFrame],
@@ -148,18 +149,15 @@ class StagingTable:
         batch.unpersist()
         if interrupt_before_commit:
             raise StagingInterrupted(f"stopped after writing {vdir}, before its commit record")
+        # One pass over the new version gives both the partitions it holds and its largest id.
+        written = self._written_summary(vdir, id_col)
         parts = dict(prev.parts)
-        written = self._written_parts(vdir)
         for p in touched:
             if p in written:
                 parts[p] = f"{vdir}/_part={p}"
             else:
                 parts.pop(p, None)
-        max_id = prev.max_id
-        if id_col:
-            top = self._read_paths([f"{vdir}/_part={p}" for p in touched if p in written]).agg(
-                F.max(id_col)).first()[0]
-            max_id = max(max_id, top or 0)
+        max_id = max([prev.max_id] + [v for v in written.values() if v is not None])
         c = Commit(prev.commit + 1, parts, max_id, list(todo) if batches else [])
         self._append_record(c)
         return c
