@@ -16,22 +16,27 @@ def conform_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_orders_isolate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default order cleaning: last line per (order, item), invalid rows dropped, dates aligned."""
     return cleaning.clean_orders_isolate(tables.order_lines(spark, tables_dir))
 
 
 def clean_menu_isolate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default menu cleaning: last of repeated versions, incomplete or negative rows dropped."""
     return cleaning.clean_menu_isolate(tables.menu_prices(spark, tables_dir))
 
 
 def clean_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion cleaning: last row per date range, incomplete or negative rows dropped."""
     return cleaning.clean_promotions(tables.promotions(spark, tables_dir))
 
 
 def clean_orders_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imputing order cleaning: median quantity, dates filled within an order, invalid rows dropped."""
     return cleaning.clean_orders_fill(tables.order_lines(spark, tables_dir))
 
 
 def clean_menu_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imputing menu cleaning: median price and cost, dates carried forward, invalid rows dropped."""
     return cleaning.clean_menu_fill(tables.menu_prices(spark, tables_dir))
 
 

@@ -35,6 +35,7 @@ def scan_sheet_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_sheet_menu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed price-version rows from successful menu-sheet reads, one per grid row."""
     return sheets.typed_rows(tables.sheet_grids(spark, tables_dir), "Menu", sheets.MENU_SHEET)
 
 
@@ -55,6 +56,7 @@ def new_sheet_rows(grids: DataFrame) -> DataFrame:
 
 
 def sheet_snapshot_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows of each sheet read beyond what the workbook's previous read held."""
     return new_sheet_rows(tables.sheet_grids(spark, tables_dir))
 
 

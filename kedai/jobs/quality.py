@@ -15,6 +15,7 @@ from kedai.sources import tables
 
 
 def typed_sales_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three typed raw sales tables the quality checks read, by table name."""
     return {
         "order": tables.order_lines(spark, tables_dir).select(*cleaning.ORDER_OUT),
         "menu": tables.menu_prices(spark, tables_dir),

@@ -42,18 +42,22 @@ def daily_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales measures per Monday-based week number, equal numbers of different years merged."""
     return marts.weekly_sales_trend(daily_sales_transaction(spark, tables_dir))
 
 
 def weekly_sales_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales measures per (year of the week's Monday, week number)."""
     return marts.weekly_sales_trend_by_year(daily_sales_transaction(spark, tables_dir))
 
 
 def month_to_date_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales measures per calendar year and month (plain monthly totals)."""
     return marts.month_to_date_sales(daily_sales_transaction(spark, tables_dir))
 
 
 def running_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-to-date running revenue and units for each sale day."""
     return marts.running_month_to_date(daily_sales_trend(spark, tables_dir))
 
 
@@ -69,6 +73,7 @@ def brand_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def brand_monthly_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net profit margin per (calendar year, month, brand) of priced lines."""
     from kedai.functions.money import margin_pct
     tx = daily_sales_transaction(spark, tables_dir).filter(F.col("brand").isNotNull())
     g = tx.groupBy(F.year("sales_date").cast("int").alias("Year"),
@@ -81,6 +86,7 @@ def brand_monthly_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def menu_item_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime lines, units, revenue and cost per menu item of the priced lines."""
     tx = daily_sales_transaction(spark, tables_dir)
     return tx.groupBy("menu_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("quantity").alias("total_quantity"),

@@ -89,6 +89,7 @@ def stage_two_order_runs(spark: SparkSession, tables_dir: str, db: StagingDataba
 
 
 def stage_orders_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The staged order table after run 1 inserts and run 2 upserts its cleaned lines."""
     db = _db(spark, root)
     stage_two_order_runs(spark, tables_dir, db)
     return db.orders.current()
@@ -119,6 +120,7 @@ def staging_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_menu_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The staged menu after upserting cleaned versions on (menu_id, effective_date)."""
     db = _db(spark, root)
     menu = cleaning.clean_menu_isolate(tables.menu_prices(spark, tables_dir))
     db.menu.commit_merge(menu, menu_merge, batches=["menu"])
@@ -126,6 +128,7 @@ def stage_menu_upsert(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def stage_promotions_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The staged promotions after upserting cleaned rows on (id, start_date, end_date)."""
     db = _db(spark, root)
     promos = cleaning.clean_promotions(tables.promotions(spark, tables_dir))
     db.promotions.commit_merge(promos, promotion_merge, batches=["promotions"], id_col=None)
