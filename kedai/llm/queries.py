@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kedai.llm.bpe import encode_documents
 from kedai.llm.quality_rules import judge_quality
 from kedai.llm.url_rules import UrlRule, judge_urls
 
@@ -29,3 +33,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     return judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    encoded = encode_documents(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
