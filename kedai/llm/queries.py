@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.bpe import encode_documents
+from kedai.llm.html_text import extract_main_text
+from kedai.llm.licenses import known_digests, scan_licenses
 from kedai.llm.quality_rules import judge_quality
 from kedai.llm.url_rules import UrlRule, judge_urls
 
@@ -45,3 +47,13 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence texts and notices found in every document."""
+    return scan_licenses(_table(spark, tables_dir, "documents"), known_digests(spark))
