@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.bpe import encode_documents
+from kedai.llm.decontaminate import find_leaks
 from kedai.llm.html_text import extract_main_text
 from kedai.llm.licenses import known_digests, scan_licenses
 from kedai.llm.quality_rules import judge_quality
+from kedai.llm.toxicity import labelled_sample, score_toxicity, train_classifier
 from kedai.llm.url_rules import UrlRule, judge_urls
 
 #: Entries of the url list: allowed and blocked hosts, some only below a language folder.
@@ -57,3 +59,25 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence texts and notices found in every document."""
     return scan_licenses(_table(spark, tables_dir, "documents"), known_digests(spark))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str, training_rows: int = 5000) -> DataFrame:
+    """Toxicity of every document, from a classifier fitted on at most ``training_rows`` labels.
+
+    A third of the ids, marked ``held_out``, never takes part in the fitting.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    texts, labels = labelled_sample(docs, _table(spark, tables_dir, "labels"), _fold(3) != 1, training_rows)
+    model = train_classifier(texts, labels)
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score",
+        (F.col("score") >= model.common_threshold).cast("int").alias("predicted"))

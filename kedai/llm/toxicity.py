@@ -100,7 +100,7 @@ def train_classifier(texts: pa.Array, labels: np.ndarray, epochs: int = 12, batc
     excess = ((toxic - expected) / np.sqrt(expected + 1))[often]
     embeddings = np.zeros((int(often.sum()) + 1, DIMENSIONS), np.float32)
     embeddings[1:] = random.normal(0, 0.02, (len(excess), DIMENSIONS))
-    embeddings[1:, 0] += np.clip(excess / 5, -1, 2)
+    embeddings[1:, 0] += np.clip(np.sign(excess) * np.maximum(np.abs(excess) - 1, 0) / 4, -1, 2)
     model = TextClassifier(
         known[often], embeddings, [random.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
         np.zeros(FILTERS * len(WIDTHS), np.float32), np.full(FILTERS * len(WIDTHS), 0.1, np.float32), -2.0,
