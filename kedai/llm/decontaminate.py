@@ -66,5 +66,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, doc_id
     pairs = (candidates.join(sources, "doc").join(F.broadcast(parts) if small else parts, "item")
              .select("doc", "item", "parts", _words(F.col("text")).alias("words")))
     held = F.size(F.array_intersect("parts", shingle_texts(F.col("words")))) / F.size("parts")
-    return (pairs.select("doc", "item", held.alias("containment")).where(F.col("containment") >= share - 1e-9)
-            .groupBy(F.col("doc").alias(doc_id), F.col("item").alias(item_id)).agg(F.max("containment").alias("containment")))
+    # Filtering before the aggregation would make Spark repeat the word split for every shingle.
+    return (pairs.groupBy(F.col("doc").alias(doc_id), F.col("item").alias(item_id)).agg(F.max(held).alias("containment"))
+            .where(F.col("containment") >= share - 1e-9))

@@ -8,7 +8,8 @@ last. Sets so small that they differ by one shingle at most are indexed whole, t
 subsets that lack one shingle.
 
 Documents that share an index entry are compared exactly: first with the entry's smallest id,
-then, where that leaves an entry's documents unconnected, with each other.
+then, while that leaves many of an entry's documents unconnected, with the one that was found
+similar most often, and at last all that are still unconnected with each other.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from kedai.llm.words import STEP, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
 ROWS_AT_ONCE = 512
-SAMPLED_DOCUMENTS = 20_000
+SAMPLED_DOCUMENTS = 10_000
 POPULAR_ENTRIES = 200_000
 SALTS = 64
+PAIRS_PER_ROW = 4
 
 
 def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +83,7 @@ class SegmentIndex:
             if not most:
                 return mix(whole), np.arange(len(sizes))
             return mix(np.concatenate([whole, whole[owner] - values])), np.concatenate([np.arange(len(sizes)), owner])
-        segments = max(most + 1, largest // 3)
+        segments = largest
         segment = ((members >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.ones(len(members), bool)
         first[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
@@ -191,20 +193,56 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     def similar_size(x, y):
         return F.least(x, y) >= similarity * F.greatest(x, y)
 
-    first = (_pairs_with_first(members).where((F.col("id") != F.col("first")) & similar_size("size", "first_size"))
+    tried = (_pairs_with_first(members).where((F.col("id") != F.col("first")) & similar_size("size", "first_size"))
              .select(F.col("first").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
-    links = verified_links(first, docs, similarity).checkpoint()
-    parts = connected_components(links)
+    links = verified_links(tried, docs, similarity).checkpoint()
+    found = True
+    while True:
+        parts = connected_components(links)
+        unconnected = _unconnected(members, parts).checkpoint()
+        work = _open_pairs(unconnected)
+        if not work.pairs:
+            return parts
+        every = not found or work.pairs <= PAIRS_PER_ROW * work.rows
+        x = unconnected.alias("x")
+        y = (unconnected if every else _likely_centres(unconnected, tried, links)).alias("y")
+        pairs = (x.join(y, F.expr("x.entry = y.entry and x.part != y.part" + " and x.id < y.id" * every))
+                 .where(similar_size("x.size", "y.size"))
+                 .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+                 .join(tried, ["a", "b"], "left_anti").checkpoint())
+        more = verified_links(pairs, docs, similarity).checkpoint()
+        if every:
+            return connected_components(links.union(more))
+        found = not more.isEmpty()
+        tried, links = tried.union(pairs), links.union(more)
+
+
+def _unconnected(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members, with the component they are in, of entries that hold several components."""
     placed = (members.select("entry", "id", "size").distinct()
               .join(parts.withColumnRenamed("node", "id"), "id", "left")
               .select("entry", "id", "size", F.coalesce("component", "id").alias("part")))
     split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    open_rows = placed.join(split.select("entry"), "entry").checkpoint()
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    rest = (x.join(y, F.expr("x.entry = y.entry and x.id < y.id and x.part != y.part"))
-            .where(similar_size("x.size", "y.size")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    return connected_components(links.union(verified_links(rest, docs, similarity)))
+    return placed.join(split.select("entry"), "entry")
+
+
+def _open_pairs(unconnected: DataFrame):
+    """Rows, and pairs of rows that share an entry but not a component."""
+    per_part = unconnected.groupBy("entry", "part").agg(F.count("*").cast("double").alias("n"))
+    per_entry = per_part.groupBy("entry").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
+    return per_entry.agg(F.coalesce(F.sum("n"), F.lit(0.0)).alias("rows"),
+                         F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.lit(0.0)).alias("pairs")).first()
+
+
+def _likely_centres(unconnected: DataFrame, tried: DataFrame, links: DataFrame) -> DataFrame:
+    """For each entry the member whose comparisons so far most often found a similar document."""
+    def ends(pairs, name):
+        return pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias(name))
+
+    rates = ends(tried, "tries").join(ends(links, "hits"), "id").select("id", (F.col("hits") / (F.col("tries") + 1)).alias("rate"))
+    rated = unconnected.join(rates, "id", "left")
+    best = F.max_by(F.struct("id", "size", "part"), F.struct(F.coalesce("rate", F.lit(0.0)), F.xxhash64("entry", "id")))
+    return rated.groupBy("entry").agg(best.alias("best")).select("entry", "best.id", "best.size", "best.part")
 
 
 def count_shingles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
