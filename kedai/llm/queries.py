@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from kedai.llm.bpe import encode_documents
 from kedai.llm.decontaminate import find_leaks
 from kedai.llm.html_text import extract_main_text
+from kedai.llm.jaccard_join import jaccard_classes
 from kedai.llm.licenses import known_digests, scan_licenses
+from kedai.llm.passages import repeated_paragraphs
 from kedai.llm.quality_rules import judge_quality
 from kedai.llm.toxicity import labelled_sample, score_toxicity, train_classifier
 from kedai.llm.url_rules import UrlRule, judge_urls
@@ -81,3 +83,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str, training_rows: int = 5
     return score_toxicity(docs, model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score",
         (F.col("score") >= model.common_threshold).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with a passage that other documents repeat, and where."""
+    return repeated_paragraphs(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near copies, direct or through others."""
+    return jaccard_classes(_table(spark, tables_dir, "documents"))
