@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm.bpe import encode_documents
+from kedai.llm.class_lm import score_texts
 from kedai.llm.decontaminate import find_leaks
 from kedai.llm.html_text import extract_main_text
 from kedai.llm.jaccard_join import jaccard_classes
@@ -93,3 +94,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id among its near copies, direct or through others."""
     return jaccard_classes(_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a class model that never saw a fifth of them."""
+    held_out = _fold(5) == 1
+    scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
