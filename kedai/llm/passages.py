@@ -21,16 +21,16 @@ from kedai.llm.jaccard_join import verified_links
 from kedai.llm.words import STEP, Words, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
-#: Words of a paragraph, and the starts among which one is always chosen: a run of 47 words holds one.
-PARAGRAPH_WORDS = 24
-STARTS = 24
+#: Words of a paragraph, and the starts among which one is always chosen: a run of 51 words holds one.
+PARAGRAPH_WORDS = 20
+STARTS = 32
 #: One value per band: paragraphs as similar as 0.8 collide in one of two bands with 96 %, equal ones always.
 BANDS = 2
 SHINGLE_WORDS = 5
 ROWS_AT_ONCE = 512
-SAMPLED_DOCUMENTS = 10_000
-POPULAR_SHARE = 0.005
-SALTS = 64
+SAMPLED_DOCUMENTS = 2_000
+POPULAR_SHARE = 0.01
+SALTS = np.uint64(64)
 
 
 def _running(values: np.ndarray, pick) -> np.ndarray:
@@ -60,7 +60,10 @@ def paragraph_starts(words: Words) -> np.ndarray:
 
 
 def _paragraph_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
-    """(value, popular, whole, id, start) for each paragraph and band; ``whole`` is a hash of all its words."""
+    """(value, salt, whole, id, start) for each paragraph and band; ``whole`` is a hash of all its words.
+
+    ``salt`` spreads the rows of popular values; it is 0 for all others.
+    """
     known = np.array(sorted(popular), np.int64)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,15 +81,15 @@ def _paragraph_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
                     whole = mix(whole * STEP + parts[:, k])
                 values = np.concatenate([mix(parts + np.uint64(band + 1)).min(axis=1) if len(parts) else whole
                                          for band in range(BANDS)]).view(np.int64)
-                text = pa.array(np.tile(text, BANDS))
+                place = starts - words.bounds[text]
+                salt = np.where(np.isin(values, known), np.tile(mix(whole + starts.astype(np.uint64)) % SALTS, BANDS) + 1, 0)
                 yield pa.record_batch(
-                    [pa.array(values), pa.array(np.isin(values, known)), pa.array(np.tile(whole, BANDS).view(np.int64)),
-                     rows.column(0).take(text), pa.array(np.tile(starts - words.bounds[:-1][text.to_numpy()[:len(starts)]], BANDS)
-                                                         .astype(np.int32))],
-                    names=["value", "popular", "whole", "id", "start"])
+                    [pa.array(values), pa.array(salt.astype(np.int32)), pa.array(np.tile(whole, BANDS).view(np.int64)),
+                     rows.column(0).take(pa.array(np.tile(text, BANDS))), pa.array(np.tile(place, BANDS).astype(np.int32))],
+                    names=["value", "salt", "whole", "id", "start"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(emit, f"value long, popular boolean, whole long, id {kind}, start int")
+    return docs.mapInArrow(emit, f"value long, salt int, whole long, id {kind}, start int")
 
 
 def _popular_values(docs: DataFrame) -> list[int]:
@@ -117,24 +120,21 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document that has a repeated passage: id, ``repeated`` and ``removed``.
 
-    Both list the first words (0-based) of its 24-word paragraphs that are also found, equal or
+    Both list the first words (0-based) of its 20-word paragraphs that are also found, equal or
     nearly so, in another document. ``removed`` leaves out the paragraphs that their cluster keeps:
-    those first in order of id and place. Every passage of 47 words or more that repeats exactly
+    those first in order of id and place. Every passage of 51 words or more that repeats exactly
     is found. NULL, empty and shorter texts, rows without id and repeats within one document give
     no row. Rows that repeat an id need not have the same text; their paragraphs are one document's.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    salt = F.when(F.col("popular"), F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0)
-    order = Window.partitionBy("value", "salt").orderBy("id")
-    rows = _paragraph_rows(docs, _popular_values(docs)).withColumn("salt", salt)
-    rows = rows.select("*", F.lag("id").over(order).alias("before"), F.lead("id").over(order).alias("after"))
-    colliding = (rows.where("popular or before is not null or after is not null")
-                 .select("value", "whole", "id", "start").checkpoint())
-
-    groups = colliding.groupBy("value").agg(F.min("whole").alias("a"), F.max("whole").alias("z")).where("a != z").drop("z")
-    pairs = (colliding.select("value", F.col("whole").alias("b")).distinct().join(groups, "value").where("a != b")
-             .select("a", "b").distinct().checkpoint())
+    order = Window.partitionBy("value", "salt").orderBy("whole")
+    rows = _paragraph_rows(docs, _popular_values(docs)).select(
+        "salt", "whole", "id", "start", F.first("whole").over(order).alias("first"),
+        F.lag("whole").over(order).alias("before"), F.lead("whole").over(order).alias("after"))
+    colliding = (rows.where("salt > 0 or before is not null or after is not null")
+                 .select("whole", "id", "start", F.nullif("first", "whole").alias("first")).checkpoint())
+    pairs = colliding.where("first is not null").select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct().checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
     places = colliding.join(ends, "whole").groupBy("whole").agg(F.min(F.struct("id", "start")).alias("at"))
     texts = _texts_of(docs, places.select("whole", "at.id", "at.start")).checkpoint()

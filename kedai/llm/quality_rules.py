@@ -154,3 +154,12 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return text_measures(docs, id_col, text_col).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & passes(thresholds)).alias("kept"), "n_stop_words", "n_lines")
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    judged = judge_quality(docs.select(F.struct("*").alias("document"), F.col(text_col).alias("whole_text")),
+                           "document", "whole_text", thresholds)
+    # A row number holds the filter above the measures; Spark would otherwise compute them again inside it.
+    numbered = judged.select("document", "kept", F.monotonically_increasing_id().alias("row"))
+    return numbered.where("kept and row >= 0").select("document.*")
