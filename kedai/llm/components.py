@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.session import ensure_checkpoint_dir
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
+
+    It does so only when the driver's garbage is collected, which a mostly idle driver rarely
+    does by itself; a job of many steps would hold the files of all of them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _low(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
@@ -43,3 +55,4 @@ def connected_components(links: DataFrame) -> DataFrame:
                 stars.select("b", "b").distinct())
         before = state
         stars = _small_star(_large_star(stars)).checkpoint()
+        release_shuffles(links.sparkSession)

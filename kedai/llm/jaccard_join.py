@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kedai.llm.components import connected_components
+from kedai.llm.components import connected_components, release_shuffles
 from kedai.llm.words import STEP, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
 ROWS_AT_ONCE = 512
 SAMPLED_DOCUMENTS = 10_000
 POPULAR_ENTRIES = 200_000
-SALTS = 64
+SALTS = np.uint64(64)
 PAIRS_PER_ROW = 4
 
 
@@ -115,7 +115,10 @@ class SegmentIndex:
 
 
 def _index(docs: DataFrame, similarity: float, popular: np.ndarray, every: bool = False) -> DataFrame:
-    """(entry, popular, size, id) for each index entry of each document."""
+    """(entry, salt, size, id) for each index entry of each document.
+
+    ``salt`` spreads the rows of popular entries; it is 0 for all others.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(SegmentIndex(similarity, popular))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +127,14 @@ def _index(docs: DataFrame, similarity: float, popular: np.ndarray, every: bool
                 rows = batch.slice(start, ROWS_AT_ONCE)
                 hashes, bounds = distinct_shingles(rows.column(1))
                 entries, owners = shared.value.entries(hashes, bounds, every)
+                salt = np.where(shared.value.is_popular(entries), mix(hashes[bounds[owners]] + owners.astype(np.uint64)) % SALTS + 1, 0)
                 yield pa.record_batch(
-                    [pa.array(entries.view(np.int64)), pa.array(shared.value.is_popular(entries)),
+                    [pa.array(entries.view(np.int64)), pa.array(salt.astype(np.int32)),
                      pa.array(np.diff(bounds)[owners].astype(np.int32)), rows.column(0).take(pa.array(owners))],
-                    names=["entry", "popular", "size", "id"])
+                    names=["entry", "salt", "size", "id"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(emit, f"entry long, popular boolean, size int, id {kind}")
+    return docs.mapInArrow(emit, f"entry long, salt int, size int, id {kind}")
 
 
 def popular_entries(docs: DataFrame, similarity: float) -> np.ndarray:
@@ -168,7 +172,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> Data
 def _pairs_with_first(members: DataFrame) -> DataFrame:
     """Each member of an entry with the entry's smallest id; popular entries are split, then joined up."""
     order = Window.partitionBy("entry").orderBy("id")
-    tops = members.where("popular").select("entry", F.col("first").alias("id"), F.col("first_size").alias("size")).distinct()
+    tops = members.where("salt > 0").select("entry", F.col("first").alias("id"), F.col("first_size").alias("size")).distinct()
     joined = tops.select("id", "size", F.first("id").over(order).alias("first"), F.first("size").over(order).alias("first_size"))
     return members.select("id", "size", "first", "first_size").union(joined)
 
@@ -184,11 +188,11 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     index = _index(docs, similarity, popular_entries(docs, similarity))
-    salted = index.withColumn("salt", F.when(F.col("popular"), F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0))
     order = Window.partitionBy("entry", "salt").orderBy("id")
-    members = salted.select("entry", "popular", "id", "size", F.first("id").over(order).alias("first"),
+    members = index.select("entry", "salt", "id", "size", F.first("id").over(order).alias("first"),
                             F.first("size").over(order).alias("first_size"), F.lead("id").over(order).alias("next"))
-    members = members.where("popular or id != first or next != id").drop("next").checkpoint()
+    members = members.where("salt > 0 or id != first or next != id").drop("next").checkpoint()
+    release_shuffles(docs.sparkSession)
 
     def similar_size(x, y):
         return F.least(x, y) >= similarity * F.greatest(x, y)
@@ -196,6 +200,7 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     tried = (_pairs_with_first(members).where((F.col("id") != F.col("first")) & similar_size("size", "first_size"))
              .select(F.col("first").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
     links = verified_links(tried, docs, similarity).checkpoint()
+    release_shuffles(docs.sparkSession)
     found = True
     while True:
         parts = connected_components(links)
@@ -213,6 +218,7 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
         more = verified_links(pairs, docs, similarity).checkpoint()
         if every:
             return connected_components(links.union(more))
+        release_shuffles(docs.sparkSession)
         found = not more.isEmpty()
         tried, links = tried.union(pairs), links.union(more)
 

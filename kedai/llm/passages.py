@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kedai.llm.components import connected_components
+from kedai.llm.components import connected_components, release_shuffles
 from kedai.llm.jaccard_join import verified_links
 from kedai.llm.words import STEP, Words, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
@@ -134,10 +134,12 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
         F.lag("whole").over(order).alias("before"), F.lead("whole").over(order).alias("after"))
     colliding = (rows.where("salt > 0 or before is not null or after is not null")
                  .select("whole", "id", "start", F.nullif("first", "whole").alias("first")).checkpoint())
+    release_shuffles(docs.sparkSession)
     pairs = colliding.where("first is not null").select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct().checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
     places = colliding.join(ends, "whole").groupBy("whole").agg(F.min(F.struct("id", "start")).alias("at"))
     texts = _texts_of(docs, places.select("whole", "at.id", "at.start")).checkpoint()
+    release_shuffles(docs.sparkSession)
     parts = connected_components(verified_links(pairs, texts, similarity)).withColumnRenamed("node", "whole")
 
     placed = (colliding.select("whole", "id", "start").distinct().join(parts, "whole", "left")
