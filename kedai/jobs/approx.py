@@ -44,9 +44,13 @@ def approx_top_items(spark: SparkSession, tables_dir: str, share: float = 0.01)
 
 def sampled_quality_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                             seed: int = 17) -> DataFrame:
-    """Missing and negative rates per order column estimated from a Bernoulli row sample."""
+    """Missing and negative rates per order column estimated from a random row sample.
+
+    A row is drawn by a hash of its position and the seed, so the sample is the same on any cluster.
+    """
     lines = tables.order_lines(spark, tables_dir)
-    s = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("line_no", F.lit(seed)), F.lit(1_000_000))
+    s = lines.where(draw < round(fraction * 1_000_000))
     cols = ["order_id", "menu_id", "quantity", "sales_date"]
     aggs = [F.count(F.lit(1)).alias("_m")]
     for c in cols:
@@ -64,7 +68,7 @@ def sampled_quality_profile(spark: SparkSession, tables_dir: str, fraction: floa
                       pct("_ne").alias("pct_negative"))
 
 
-def trim_rounds(values: DataFrame, value_col: str, max_rounds: int = 100) -> list[tuple[float, float]]:
+def trim_rounds(values: DataFrame, value_col: str) -> list[tuple[float, float]]:
     """Mean and population deviation of each trimming round over a (value, count) histogram.
 
     Round r keeps values inside all earlier rounds' bands; it stops after a round
@@ -73,7 +77,7 @@ def trim_rounds(values: DataFrame, value_col: str, max_rounds: int = 100) -> lis
     """
     rounds: list[tuple[float, float]] = []
     remaining = values
-    for _ in range(max_rounds):
+    while True:
         st = remaining.agg(
             (F.sum(F.col(value_col).cast("double") * F.col("_n")) / F.sum("_n")).alias("mean")).first()
         if st is None or st["mean"] is None:

@@ -1,8 +1,8 @@
 """Publishing the sales marts as named views, and the whole refresh run.
 
-The priced-lines mart is written once as a table below the shared folder (which
-also cuts its lineage); the daily, weekly and monthly marts are views over it, so
-the joins are not recomputed for every report.
+The priced lines are written once below the shared folder, the daily, weekly and
+monthly marts are computed from those files and written beside them, and each gets a
+catalog view, so reports of any session read them by name without repeating a join.
 """
 
 from __future__ import annotations
@@ -24,20 +24,23 @@ MART_VIEWS = ["daily_sales_transaction", "daily_sales_trend", "weekly_sales_tren
 
 
 def publish(spark: SparkSession, transactions: DataFrame, mart_dir: str) -> dict[str, DataFrame]:
-    """Write the priced lines under ``mart_dir`` and publish the marts as temp views by name."""
-    path = f"{mart_dir.rstrip('/')}/transaction/v={uuid.uuid4().hex[:12]}"
-    transactions.write.parquet(path)
-    tx = spark.read.parquet(path)
+    """Write the marts under ``mart_dir`` and publish each as a catalog view that all sessions can read."""
+    version = f"{mart_dir.rstrip('/')}/v={uuid.uuid4().hex[:12]}"
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        path = f"{version}/{name}"
+        df.write.parquet(path)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        return spark.table(name)
+
+    tx = written("daily_sales_transaction", transactions)
     views = {
-        "daily_sales_transaction": tx,
         "daily_sales_trend": marts.daily_sales_trend(tx),
         "weekly_sales_trend": marts.weekly_sales_trend(tx),
         "weekly_sales_trend_by_year": marts.weekly_sales_trend_by_year(tx),
         "month_to_date_sales": marts.month_to_date_sales(tx),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views
+    return {"daily_sales_transaction": tx} | {name: written(name, df) for name, df in views.items()}
 
 
 def publish_marts(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -67,8 +70,8 @@ def sales_mart_refresh(spark: SparkSession, tables_dir: str, missing: str = "iso
     the staging tables, prices the staged lines and publishes the marts. Rerunning
     with the same inputs leaves staging and marts unchanged.
     """
-    if not isinstance(missing, str) or not missing:
-        raise ValueError(f"missing policy must be non-empty text: {MISSING_POLICIES_NOTE}")
+    if not isinstance(missing, str):
+        raise ValueError(f"missing policy must be text: {MISSING_POLICIES_NOTE}")
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     if not isinstance(run_date, dt.date):
         raise ValueError("run_date must be a date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -10,7 +11,7 @@ from kedai import schemas as S
 from kedai.operators import quality
 from kedai.plans import cleaning
 from kedai.session import new_job_dir
-from kedai.sinks.files import append_findings, write_quarantine
+from kedai.sinks.files import append_findings, read_quarantine, write_quarantine
 from kedai.sources import tables
 
 
@@ -57,9 +58,9 @@ def quality_report(spark: SparkSession, tables_dir: str, findings_dir: str | Non
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     findings_dir = findings_dir or new_job_dir(spark, "findings")
-    append_findings(quality_findings(typed_sales_tables(spark, tables_dir)), findings_dir, run_ts)
-    stamp = run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    stored = spark.read.parquet(findings_dir).filter(F.col("logged_at") == F.lit(stamp).cast("timestamp"))
+    run_id = uuid.uuid4().hex
+    append_findings(quality_findings(typed_sales_tables(spark, tables_dir)), findings_dir, run_ts, run_id)
+    stored = spark.read.parquet(findings_dir).filter(F.col("run_id") == run_id)
     return stored.select("table_name", "check_name", "column_name", "severity", "n_rows", "pct")
 
 
@@ -71,7 +72,7 @@ def quarantine_flagged_rows(spark: SparkSession, tables_dir: str, quarantine_dir
     out = None
     for name, flagged in quarantine(typed_sales_tables(spark, tables_dir)).items():
         path = write_quarantine(flagged, quarantine_dir, name, run_date)
-        back = spark.read.option("header", True).csv(path).select(
+        back = read_quarantine(spark, path).select(
             F.lit(name).alias("table_name"), F.col("line_no").cast("bigint").alias("line_no"))
         out = back if out is None else out.unionByName(back)
     return out

@@ -83,8 +83,8 @@ def create_staging_tables(spark: SparkSession, tables_dir: str, root: str | None
 def stage_two_order_runs(spark: SparkSession, tables_dir: str, db: StagingDatabase):
     """Run 1 inserts lines landed before 2023 (cleaned alone); run 2 upserts the rest."""
     run1, run2 = plans.order_runs(tables.order_lines(spark, tables_dir))
-    first = db.orders.commit_merge(run1, order_merge("line_no"), batches=["run1"])
-    db.orders.commit_merge(run2, order_merge("line_no"), batches=["run2"])
+    first = db.orders.commit_merge(run1, order_merge("line_no"))
+    db.orders.commit_merge(run2, order_merge("line_no"))
     return first, run2
 
 
@@ -123,7 +123,7 @@ def stage_menu_upsert(spark: SparkSession, tables_dir: str, root: str | None = N
     """The staged menu after upserting cleaned versions on (menu_id, effective_date)."""
     db = _db(spark, root)
     menu = cleaning.clean_menu_isolate(tables.menu_prices(spark, tables_dir))
-    db.menu.commit_merge(menu, menu_merge, batches=["menu"])
+    db.menu.commit_merge(menu, menu_merge)
     return db.menu.current()
 
 
@@ -131,7 +131,7 @@ def stage_promotions_upsert(spark: SparkSession, tables_dir: str, root: str | No
     """The staged promotions after upserting cleaned rows on (id, start_date, end_date)."""
     db = _db(spark, root)
     promos = cleaning.clean_promotions(tables.promotions(spark, tables_dir))
-    db.promotions.commit_merge(promos, promotion_merge, batches=["promotions"], id_col=None)
+    db.promotions.commit_merge(promos, promotion_merge, id_col=None)
     return db.promotions.current()
 
 
@@ -140,7 +140,7 @@ def stage_promotions_upsert_by_id(spark: SparkSession, tables_dir: str, root: st
     db = StagingDatabase(spark, root or new_job_dir(spark, "staging-by-id"))
     db.create_if_absent()
     promos = cleaning.clean_promotions(tables.promotions(spark, tables_dir))
-    db.promotions.commit_merge(promos, promotion_merge_by_id, batches=["promotions"], id_col=None)
+    db.promotions.commit_merge(promos, promotion_merge_by_id, id_col=None)
     return db.promotions.current()
 
 
@@ -164,12 +164,13 @@ def _utc_midnight(d: dt.date) -> F.Column:
 
 def stage_order_days(spark: SparkSession, lines: DataFrame, table: StagingTable,
                      days_per_commit: int = DAYS_PER_COMMIT, max_commits: int | None = None,
-                     interrupt_before_commit: bool = False, on_commit=None) -> int:
+                     before_commit=None, on_commit=None) -> int:
     """Stage typed order lines one UTC load day at a time, resuming after the last committed day.
 
     Each day is cleaned on its own rows, then upserted in day order; a commit
     carries ``days_per_commit`` consecutive days and records them, so a rerun
-    skips committed days. ``on_commit(cleaned_batch)`` runs after each commit.
+    skips committed days. ``before_commit(folder)`` runs between writing and committing,
+    ``on_commit(cleaned_batch)`` after each commit.
     Returns the number of commits made.
     """
     table.create_if_absent()
@@ -187,7 +188,7 @@ def stage_order_days(spark: SparkSession, lines: DataFrame, table: StagingTable,
                              & (F.col("landed_at") < _utc_midnight(chunk[-1] + dt.timedelta(days=1))))
         cleaned = cleaning.clean_orders_isolate_by(batch.withColumn("_day", day_col), "_day")
         table.commit_merge(cleaned, order_merge("_day"), batches=[d.isoformat() for d in chunk],
-                           interrupt_before_commit=interrupt_before_commit)
+                           before_commit=before_commit)
         if on_commit is not None:
             on_commit(cleaned)
         made += 1
@@ -209,11 +210,14 @@ def resume_staging_after_stop(spark: SparkSession, tables_dir: str, root: str |
     The stopped write leaves a version folder without a commit record; the
     restart ignores it and resumes after the last committed day.
     """
+    def stop(folder: str) -> None:
+        raise StagingInterrupted(f"stopped after writing {folder}, before its commit record")
+
     db = _db(spark, root)
     lines = tables.order_lines(spark, tables_dir)
     stage_order_days(spark, lines, db.orders, days_per_commit, max_commits=stop_after)
     try:
-        stage_order_days(spark, lines, db.orders, days_per_commit, max_commits=1, interrupt_before_commit=True)
+        stage_order_days(spark, lines, db.orders, days_per_commit, max_commits=1, before_commit=stop)
     except StagingInterrupted:
         pass
     stage_order_days(spark, lines, db.orders, days_per_commit)

@@ -1,15 +1,15 @@
 """Joins the sales marts need and Spark lacks: as-of and point-in-interval.
 
 The small side of each join is broadcast only after its row count is checked;
-above the limit the join falls back to a shuffle join whose hot keys adaptive
-execution splits (spark.sql.adaptive.skewJoin).
+above the limit a shuffle join takes its place, keyed so that a hot item is spread
+over its days.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Largest dimension side, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -50,10 +50,15 @@ def asof_join(lines: DataFrame, versions: DataFrame, key: str, line_date: str, v
     """
     iv = validity_intervals(versions.select(key, version_date, *version_cols), key, version_date)
     iv = iv.withColumnRenamed(key, "_vkey")
-    iv = bounded_broadcast(iv, max_broadcast_rows, known_small)
+    if known_small is None:
+        known_small = rows_at_most(versions, max_broadcast_rows)
     cond = ((F.col(key) == F.col("_vkey")) & (F.col(line_date) >= F.col(version_date))
             & (F.col("_valid_to").isNull() | (F.col(line_date) < F.col("_valid_to"))))
-    return lines.join(iv, cond, "left").drop("_vkey", "_valid_to")
+    if known_small:
+        return lines.join(F.broadcast(iv), cond, "left").drop("_vkey", "_valid_to")
+    # Versions are looked up once per key and day; joining lines on both spreads a hot key over its days.
+    found = lines.select(key, line_date).distinct().join(iv, cond).drop("_vkey", "_valid_to")
+    return lines.join(found, [key, line_date], "left").select(*lines.columns, version_date, *version_cols)
 
 
 def expand_days(ranges: DataFrame, start: str, end: str, day_col: str = "day") -> DataFrame:
@@ -73,12 +78,3 @@ def interval_join(lines: DataFrame, ranges: DataFrame, line_date: str, start: st
     days = expand_days(ranges.select(start, end, *range_cols), start, end, "_day").drop(start, end)
     days = bounded_broadcast(days, max_broadcast_rows, known_small)
     return lines.join(days, F.col(line_date) == F.col("_day"), "left").drop("_day")
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition matching NULL key parts to each other."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kedai.functions.money import MONEY, capped_discount
-from kedai.operators.joins import asof_join, interval_join
+from kedai.operators.joins import asof_join, interval_join, rows_at_most
 
 VERSION_COLS = ["brand", "name", "price", "cogs"]
 
@@ -56,8 +56,19 @@ def date_pair_rank(first: Column, second: Column) -> Column:
 
 
 def versioned_lines(orders: DataFrame, menu: DataFrame, menu_small: bool | None = None) -> DataFrame:
-    """Kept, version-matched lines before promotions are paired."""
-    return latest_version_per_item(attach_versions(orders, menu, keep_cols=(), menu_small=menu_small))
+    """Kept, version-matched lines before promotions are paired.
+
+    Lines carry only the date of their version while one per item is chosen, so that
+    aggregation stays hash-based; text and money are attached to the lines that are kept.
+    """
+    if menu_small is None:
+        menu_small = rows_at_most(menu)
+    lines = orders.select("order_id", "menu_id", "quantity", "sales_date")
+    kept = latest_version_per_item(
+        asof_join(lines, menu, "menu_id", "sales_date", "effective_date", [], known_small=menu_small))
+    versions = menu.select("menu_id", "effective_date", *VERSION_COLS)
+    return kept.join(F.broadcast(versions) if menu_small else versions, ["menu_id", "effective_date"], "left").select(
+        *kept.columns, *VERSION_COLS)
 
 
 def apply_promotions(lines: DataFrame, promotions: DataFrame, days_small: bool | None = None) -> DataFrame:

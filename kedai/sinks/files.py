@@ -4,6 +4,7 @@ split over tasks; a header is written at the top of every part file."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -33,17 +34,25 @@ def write_quarantine(df: DataFrame, root: str, table_name: str, run_date: dt.dat
     still leaves a header-only file.
     """
     path = f"{root.rstrip('/')}/{table_name}/run_date={run_date.isoformat()}"
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    (df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("emptyValue", '""').option("escape", '"').csv(path))
     return path
 
 
-def append_findings(findings: DataFrame, root: str, run_ts: dt.datetime) -> DataFrame:
-    """Append findings with the run's date and time and a readable message; returns them as stored."""
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined rows as they were written: all columns as text, line breaks and padding kept."""
+    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("emptyValue", "").csv(path))
+
+
+def append_findings(findings: DataFrame, root: str, run_ts: dt.datetime, run_id: str | None = None) -> DataFrame:
+    """Append findings with the run's id, date and time and a readable message; returns them as stored."""
     from kedai.operators.quality import finding_message
     findings = findings.withColumn("message", finding_message(
         F.col("table_name"), F.col("check_name"), F.col("column_name"), F.col("n_rows"), F.col("pct")))
     stamped = findings.select(
         F.lit(run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp").alias("logged_at"),
-        "*", F.lit(run_ts.astimezone(dt.timezone.utc).date()).alias("run_date"))
+        F.lit(run_id or uuid.uuid4().hex).alias("run_id"), "*", F.lit(run_ts.astimezone(dt.timezone.utc).date()).alias("run_date"))
     stamped.write.mode("append").partitionBy("run_date").parquet(root)
     return stamped

@@ -118,13 +118,15 @@ class StagingTable:
     def commit_merge(self, batch: DataFrame,
                      merge: Callable[[DataFrame, DataFrame, int], DataFrame],
                      batches: Sequence[str] = (), id_col: str | None = "id",
-                     interrupt_before_commit: bool = False,
+                     before_commit: Callable[[str], None] | None = None,
                      touched: Sequence[str] | None = None) -> Commit:
         """Merge ``batch`` into the partitions it touches and commit the result.
 
         ``merge(target, batch, max_id)`` returns the new content of the touched
-        partitions; ``max_id`` is the largest id ever issued by the table. Batches already named in the log are skipped, so replaying
-        a committed batch changes nothing.
+        partitions; ``max_id`` is the largest id ever issued by the table. Batches already
+        named in the log are skipped, so replaying a committed batch changes nothing; a
+        batch without a name is always merged. ``before_commit(folder)`` runs once the new
+        version is written; if it raises, the version stays unread.
         """
         history = self.history()
         if not history:
@@ -147,8 +149,8 @@ class StagingTable:
         (merged.select(*self.schema.fieldNames(), self.part_of().alias("_part"))
                .write.partitionBy("_part").parquet(vdir))
         batch.unpersist()
-        if interrupt_before_commit:
-            raise StagingInterrupted(f"stopped after writing {vdir}, before its commit record")
+        if before_commit is not None:
+            before_commit(vdir)
         # One pass over the new version gives both the partitions it holds and its largest id.
         written = self._written_summary(vdir, id_col)
         parts = dict(prev.parts)

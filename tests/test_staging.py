@@ -106,15 +106,32 @@ def test_rerun_of_committed_days_changes_nothing(spark, small_dir):
     assert len(db.orders.history()) == n
 
 
+def test_later_batches_change_the_staged_tables(spark, small_dir, odd_dir):
+    root = _root()
+    first = staging.stage_menu_upsert(spark, small_dir, root).count()
+    both = staging.stage_menu_upsert(spark, odd_dir, root)
+    keys = {(r.menu_id, r.effective_date) for d in (small_dir, odd_dir) for r in staging.stage_menu_upsert(spark, d).collect()}
+    assert both.count() == len(keys) > first
+
+
+def test_load_days_are_staged_after_whole_runs(spark, small_dir):
+    root = _root()
+    staging.stage_orders_upsert(spark, small_dir, root)
+    db = staging.StagingDatabase(spark, root)
+    assert staging.stage_order_days(spark, tables.order_lines(spark, small_dir), db.orders, days_per_commit=600) > 0
+
+
 def test_interrupted_write_is_not_exposed(spark, small_dir):
+    def stop(folder):
+        raise StagingInterrupted(folder)
+
     root = _root()
     db = staging.StagingDatabase(spark, root)
     lines = tables.order_lines(spark, small_dir)
     staging.stage_order_days(spark, lines, db.orders, days_per_commit=300, max_commits=1)
     before = sorted(db.orders.current().collect())
     with pytest.raises(StagingInterrupted):
-        staging.stage_order_days(spark, lines, db.orders, days_per_commit=300, max_commits=1,
-                                 interrupt_before_commit=True)
+        staging.stage_order_days(spark, lines, db.orders, days_per_commit=300, max_commits=1, before_commit=stop)
     assert sorted(db.orders.current().collect()) == before
     versions = os.listdir(os.path.join(root, "orders", "data"))
     assert len(versions) == 2
