@@ -3,7 +3,7 @@
 Texts are cut into short paragraphs at places that the words around them choose, so a passage is
 cut alike wherever it is copied to, also in the middle of a line. Paragraphs collide when they
 share a MinHash value of any band; colliding paragraphs that differ are compared exactly, linked
-ones are clustered, and each cluster keeps its first paragraph.
+ones are clustered, and each cluster stays in its first document only.
 """
 
 from __future__ import annotations
@@ -121,8 +121,8 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     """One row per document that has a repeated passage: id, ``repeated`` and ``removed``.
 
     Both list the first words (0-based) of its 20-word paragraphs that are also found, equal or
-    nearly so, in another document. ``removed`` leaves out the paragraphs that their cluster keeps:
-    those first in order of id and place. Every passage of 51 words or more that repeats exactly
+    nearly so, in another document. ``removed`` leaves out the paragraphs that stay: those of the
+    cluster's document with the smallest id. Every passage of 51 words or more that repeats exactly
     is found. NULL, empty and shorter texts, rows without id and repeats within one document give
     no row. Rows that repeat an id need not have the same text; their paragraphs are one document's.
     """
@@ -144,12 +144,12 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
 
     placed = (colliding.select("whole", "id", "start").distinct().join(parts, "whole", "left")
               .select("id", "start", F.coalesce("component", "whole").alias("cluster")))
-    clusters = placed.groupBy("cluster").agg(F.min(F.struct("id", "start")).alias("kept"), F.max("id").alias("last"))
-    found = placed.join(clusters.where("kept.id != last"), "cluster")
-    kept = F.struct("id", "start") == F.col("kept")
+    clusters = placed.groupBy("cluster").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
+    found = placed.join(clusters.where("keeper != last"), "cluster")
     return found.groupBy("id").agg(
         F.sort_array(F.collect_set("start")).alias("repeated"),
-        F.sort_array(F.collect_set(F.when(~kept, F.col("start")))).alias("removed")).withColumnRenamed("id", id_col)
+        F.sort_array(F.collect_set(F.when(F.col("id") != F.col("keeper"), F.col("start")))).alias("removed")
+    ).withColumnRenamed("id", id_col)
 
 
 def cut_paragraphs(texts: pa.Array, removed: list[list[int] | None]) -> pa.Array:
