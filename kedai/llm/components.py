@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.session import ensure_checkpoint_dir
+from kedai.session import ensure_checkpoint_dir, new_job_dir
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -20,6 +22,19 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as a compressed table in the shared folder, which is deleted at the end of the block."""
+    spark = rows.sparkSession
+    folder = new_job_dir(spark, "rows")
+    rows.write.option("compression", "zstd").parquet(f"{folder}/table")
+    try:
+        yield spark.read.parquet(f"{folder}/table")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _low(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()

@@ -7,9 +7,11 @@ of them, and the cheapest are taken: subsets that a sample of documents shows to
 last. Sets so small that they differ by one shingle at most are indexed whole, together with all
 subsets that lack one shingle.
 
-Documents that share an index entry are compared exactly: first with the entry's smallest id,
-then, while that leaves many of an entry's documents unconnected, with the one that was found
-similar most often, and at last all that are still unconnected with each other.
+Documents that share an index entry are compared: first with the entry's smallest id, then,
+while that leaves many of an entry's documents unconnected, with the one that was found similar
+most often, and at last all that are still unconnected with each other. A comparison starts with
+how many shingles fall into each range of hash values; only pairs that these counts allow to be
+similar have their texts brought together for the exact one.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kedai.llm.components import connected_components, release_shuffles
+from kedai.llm.components import connected_components, release_shuffles, stored
 from kedai.llm.words import STEP, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
@@ -31,6 +33,8 @@ SAMPLED_DOCUMENTS = 10_000
 POPULAR_ENTRIES = 200_000
 SALTS = np.uint64(64)
 PAIRS_PER_ROW = 4
+#: Ranges of hash values in which the shingles of a document are counted, up to 255 in each.
+RANGES = 256
 
 
 def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,6 +153,41 @@ def popular_entries(docs: DataFrame, similarity: float) -> np.ndarray:
     return np.sort(rows["entry"].to_numpy().view(np.uint64))
 
 
+def profile_documents(docs: DataFrame) -> DataFrame:
+    """(id, size, profile) for each row: its number of distinct shingles, in all and in each range of hash values."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                hashes, bounds = distinct_shingles(rows.column(1))
+                text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
+                place = text * RANGES + (hashes % np.uint64(RANGES)).astype(np.int64)
+                counts = np.bincount(place, minlength=rows.num_rows * RANGES).clip(max=255).astype(np.uint8)
+                yield pa.record_batch(
+                    [rows.column(0), pa.array(np.diff(bounds).astype(np.int32)),
+                     pa.array([c.tobytes() for c in counts.reshape(-1, RANGES)], pa.binary())], names=["id", "size", "profile"])
+
+    return docs.select("id", "text").mapInArrow(count, f"id {docs.schema['id'].dataType.simpleString()}, size int, profile binary")
+
+
+def possible_links(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) without those whose profiles differ by more shingles than similar sets can."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16)
+                           for k in ("left", "right"))
+            apart = np.abs(left - right).sum(axis=1)
+            allowed = batch.column("sizes").to_numpy() * (1 - similarity) / (1 + similarity) + 1e-9
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= allowed))
+
+    first = profiles.select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("profile").alias("left"))
+    second = profiles.select(F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("profile").alias("right"))
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "left", "right", (F.col("a_size") + F.col("b_size")).alias("sizes"))
+    return both.mapInArrow(compare, pairs.select("a", "b").schema).distinct()
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets are as similar as wanted."""
 
@@ -186,21 +225,39 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
     one document, which has the links of each of them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _linked(docs, profile_documents(docs).checkpoint(), similarity)
+
+
+def _linked(docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    spark = docs.sparkSession
+    docs = docs.where("id is not null and text is not null")
     index = _index(docs, similarity, popular_entries(docs, similarity))
     order = Window.partitionBy("entry", "salt").orderBy("id")
-    members = index.select("entry", "salt", "id", "size", F.first("id").over(order).alias("first"),
-                            F.first("size").over(order).alias("first_size"), F.lead("id").over(order).alias("next"))
-    members = members.where("salt > 0 or id != first or next != id").drop("next").checkpoint()
-    release_shuffles(docs.sparkSession)
+    shared = index.select("entry", "salt", "id", "size", F.first("id").over(order).alias("first"),
+                          F.first("size").over(order).alias("first_size"), F.lead("id").over(order).alias("next"))
+    with stored(shared.where("salt > 0 or id != first or next != id").drop("next")) as members:
+        release_shuffles(spark)
+        return _connect(members, docs, profiles, similarity)
+
+
+def _connect(members: DataFrame, docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """Components of all links between documents that share an index entry."""
+    spark = docs.sparkSession
 
     def similar_size(x, y):
         return F.least(x, y) >= similarity * F.greatest(x, y)
 
+    def links_among(pairs):
+        possible = possible_links(pairs, profiles, similarity).checkpoint()
+        release_shuffles(spark)
+        links = verified_links(possible, docs, similarity).checkpoint()
+        release_shuffles(spark)
+        return links
+
     tried = (_pairs_with_first(members).where((F.col("id") != F.col("first")) & similar_size("size", "first_size"))
              .select(F.col("first").alias("a"), F.col("id").alias("b")).distinct().checkpoint())
-    links = verified_links(tried, docs, similarity).checkpoint()
-    release_shuffles(docs.sparkSession)
+    links = links_among(tried)
     found = True
     while True:
         parts = connected_components(links)
@@ -215,10 +272,9 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
                  .where(similar_size("x.size", "y.size"))
                  .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
                  .join(tried, ["a", "b"], "left_anti").checkpoint())
-        more = verified_links(pairs, docs, similarity).checkpoint()
+        more = links_among(pairs)
         if every:
             return connected_components(links.union(more))
-        release_shuffles(docs.sparkSession)
         found = not more.isEmpty()
         tried, links = tried.union(pairs), links.union(more)
 
@@ -251,26 +307,14 @@ def _likely_centres(unconnected: DataFrame, tried: DataFrame, links: DataFrame)
     return rated.groupBy("entry").agg(best.alias("best")).select("entry", "best.id", "best.size", "best.part")
 
 
-def count_shingles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id and ``n_shingles``, the size of its shingle set, for each row."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(start, ROWS_AT_ONCE)
-                yield pa.record_batch([rows.column(0), pa.array(np.diff(distinct_shingles(rows.column(1))[1]))],
-                                      names=["id", "n_shingles"])
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(count, f"id {source.schema['id'].dataType.simpleString()}, n_shingles long")
-
-
 def jaccard_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, the smallest id it reaches by links.
 
     See ``link_documents`` for what links; a document without links is its own component.
     """
-    parts = link_documents(docs, similarity, id_col, text_col).withColumnRenamed("node", "id")
-    counted = count_shingles(docs, id_col, text_col)
-    return counted.join(parts, "id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    profiles = profile_documents(docs).checkpoint()
+    parts = _linked(docs, profiles, similarity).withColumnRenamed("node", "id")
+    return profiles.join(parts, "id", "left").select(
+        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
