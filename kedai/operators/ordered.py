@@ -12,12 +12,18 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
 
 
-def _bucket_column(df: DataFrame, order_col: str, buckets: int) -> Column:
+def _bucket_number(df: DataFrame, buckets: int | None) -> int:
+    """``buckets``, or by default as many as the session has shuffle partitions, so work spreads over a larger cluster."""
+    return buckets or max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _bucket_column(df: DataFrame, order_col: str, buckets: int | None) -> Column:
     """Range bucket 0 .. buckets-1 of ``order_col`` over equal-width ranges between
     its minimum and maximum (taken by scalar subqueries, evaluated once)."""
+    buckets = _bucket_number(df, buckets)
     if buckets <= 1:
         return F.lit(0)
     bounds = df.agg(F.min(order_col).cast("double").alias("lo"),
@@ -30,7 +36,7 @@ def _bucket_column(df: DataFrame, order_col: str, buckets: int) -> Column:
 
 
 def fill_forward_global(df: DataFrame, order_col: str, value: str,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        buckets: int | None = None) -> DataFrame:
     """Fill a NULL ``value`` from the nearest earlier non-NULL row of the whole table
     by ``order_col``. Leading NULLs stay NULL."""
     b = df.withColumn("_b", _bucket_column(df, order_col, buckets))
@@ -48,7 +54,7 @@ def fill_forward_global(df: DataFrame, order_col: str, value: str,
 
 
 def global_row_index(df: DataFrame, order_cols: Sequence[str], index_col: str = "row_index",
-                     start: int = 0, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     start: int = 0, buckets: int | None = None) -> DataFrame:
     """Add ``index_col`` = ``start`` + 0-based position of each row in ``order_cols`` order.
 
     The first order column is cut into ranges; the count of each range gives its
@@ -68,13 +74,13 @@ def global_row_index(df: DataFrame, order_cols: Sequence[str], index_col: str =
 
 
 def hashed_dense_ids(df: DataFrame, key_cols: Sequence[str], start: Column | int,
-                     id_col: str = "id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     id_col: str = "id", buckets: int | None = None) -> DataFrame:
     """Give each row a distinct id in start+1 .. start+n, spread over hash buckets.
 
     Deterministic for a given input, so a recomputed task assigns the same ids.
     ``key_cols`` must identify rows uniquely.
     """
-    b = df.withColumn("_b", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
+    b = df.withColumn("_b", F.pmod(F.xxhash64(*key_cols), F.lit(_bucket_number(df, buckets))))
     counts = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(

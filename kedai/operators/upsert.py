@@ -20,7 +20,7 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], values: Sequence[str], s
 
 
 def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], values: Sequence[str],
-          seq: str, id_col: str | None = None, buckets: int = 64, id_start: int | None = None) -> DataFrame:
+          seq: str, id_col: str | None = None, buckets: int | None = None, id_start: int | None = None) -> DataFrame:
     """Upsert ``batch`` into ``target`` on ``keys``: new keys are inserted, known keys
     take the batch's ``values``. With ``id_col``, new keys get ids above ``id_start``
     (default: the target's largest id) and known keys keep theirs."""
