@@ -1,9 +1,9 @@
 """Finds and removes passages that repeat across documents: substring deduplication.
 
-Texts are cut into short paragraphs at places that the words around them choose, so a passage is
-cut alike wherever it is copied to, also in the middle of a line. Paragraphs collide when they
-share a MinHash value of any band; colliding paragraphs that differ are compared exactly, linked
-ones are clustered, and each cluster stays in its first document only.
+Texts are compared by chunks of a fixed length that start at places which the words around them choose, so a passage is cut alike
+wherever it is copied to, also in the middle of a line or across several. Passages collide when
+they share a MinHash value of any band. Colliding passages that differ are compared exactly,
+linked ones are clustered, and each cluster stays in its first document only. Chunks then grow word by word for as long as the documents agree.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from kedai.llm.jaccard_join import verified_links
 from kedai.llm.words import STEP, Words, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
-#: Words of a paragraph, and the starts among which one is always chosen: a run of 51 words holds one.
-PARAGRAPH_WORDS = 20
+#: Words of a chunk and of the shortest paragraph that is compared.
+CHUNK_WORDS = 20
+#: Starts among which one is always chosen, so a run of REACH words holds a whole chunk.
 STARTS = 32
-#: One value per band: paragraphs as similar as 0.8 collide in one of two bands with 96 %, equal ones always.
-BANDS = 2
+REACH = STARTS + CHUNK_WORDS - 1
+#: One value per band: paragraphs as similar as 0.8 collide in one of four bands with 99.8 %, chunks
+#: in one of two with 96 %, equal ones always.
+PARAGRAPH_BANDS = 4
+CHUNK_BANDS = 2
 SHINGLE_WORDS = 5
 ROWS_AT_ONCE = 512
 SAMPLED_DOCUMENTS = 2_000
@@ -43,8 +47,8 @@ def _running(values: np.ndarray, pick) -> np.ndarray:
     return pick(wide, np.append(wide[rest:], np.repeat(wide[-1:], rest))[:len(wide)])
 
 
-def paragraph_starts(words: Words) -> np.ndarray:
-    """First words of the paragraphs: places whose next three words hash lowest among STARTS neighbours."""
+def chunk_starts(words: Words) -> np.ndarray:
+    """First words of the chunks: places whose next three words hash lowest among STARTS neighbours."""
     n = len(words.hashes)
     if not n:
         return np.zeros(0, np.int64)
@@ -52,15 +56,29 @@ def paragraph_starts(words: Words) -> np.ndarray:
     place = np.arange(n)
     nexts = [words.hashes[np.minimum(place + k, n - 1)] for k in range(3)]
     value = mix(nexts[0] + mix(nexts[1] + mix(nexts[2] + STEP)))
-    value[place + PARAGRAPH_WORDS > ends] = np.iinfo(np.uint64).max
+    value[place + CHUNK_WORDS > ends] = np.iinfo(np.uint64).max
     lowest = _running(value, np.minimum)
     lowest[place + STARTS > ends] = 0
     highest = _running(lowest[::-1], np.maximum)[::-1]
-    return np.flatnonzero((value <= highest) & (place + PARAGRAPH_WORDS <= ends))
+    return np.flatnonzero((value <= highest) & (place + CHUNK_WORDS <= ends))
 
 
-def _paragraph_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
-    """(value, salt, whole, id, start) for each paragraph and band; ``whole`` is a hash of all its words.
+def hash_passages(words: Words, starts: np.ndarray, lengths: np.ndarray, bands: int = 0) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A hash of all words of each passage, and its MinHash value in each band."""
+    if not len(starts):
+        return np.zeros(0, np.uint64), [np.zeros(0, np.uint64)] * bands
+    text = np.searchsorted(words.bounds, starts, "right") - 1
+    hashes, bounds = shingles(words, SHINGLE_WORDS)
+    counts = lengths - SHINGLE_WORDS + 1
+    offsets = np.cumsum(counts) - counts
+    place = np.arange(counts.sum()) - np.repeat(offsets, counts)
+    parts = place + np.repeat(starts - words.bounds[text] + bounds[text], counts)
+    whole = mix(np.add.reduceat(mix(hashes[parts] + place.astype(np.uint64) * STEP), offsets))
+    return whole, [np.minimum.reduceat(mix(hashes + np.uint64(band + 1))[parts], offsets) for band in range(bands)]
+
+
+def _passage_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
+    """(value, salt, whole, id, start, end, chunk) for each passage and band; ``whole`` is a hash of all its words.
 
     ``salt`` spreads the rows of popular values; it is 0 for all others.
     """
@@ -71,112 +89,194 @@ def _paragraph_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(first, ROWS_AT_ONCE)
                 words = split_words(rows.column(1))
-                starts = paragraph_starts(words)
+                starts = chunk_starts(words)
+                lengths, chunk = np.full(len(starts), CHUNK_WORDS), np.ones(len(starts), bool)
                 text = np.searchsorted(words.bounds, starts, "right") - 1
-                hashes, bounds = shingles(words, SHINGLE_WORDS)
-                at = starts - words.bounds[text] + bounds[text]
-                parts = hashes[at[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
-                whole = np.zeros(len(starts), np.uint64)
-                for k in range(parts.shape[1]):
-                    whole = mix(whole * STEP + parts[:, k])
-                values = np.concatenate([mix(parts + np.uint64(band + 1)).min(axis=1) if len(parts) else whole
-                                         for band in range(BANDS)]).view(np.int64)
-                place = starts - words.bounds[text]
-                salt = np.where(np.isin(values, known), np.tile(mix(whole + starts.astype(np.uint64)) % SALTS, BANDS) + 1, 0)
+                whole, values = hash_passages(words, starts, lengths, PARAGRAPH_BANDS)
+                banded = [np.flatnonzero(~chunk | (band < CHUNK_BANDS)) for band in range(PARAGRAPH_BANDS)]
+                values = np.concatenate([v[of] for v, of in zip(values, banded)]).view(np.int64)
+                of = np.concatenate(banded)
+                salt = np.where(np.isin(values, known), mix(whole + starts.astype(np.uint64))[of] % SALTS + 1, 0)
+                start = (starts - words.bounds[text])[of]
                 yield pa.record_batch(
-                    [pa.array(values), pa.array(salt.astype(np.int32)), pa.array(np.tile(whole, BANDS).view(np.int64)),
-                     rows.column(0).take(pa.array(np.tile(text, BANDS))), pa.array(np.tile(place, BANDS).astype(np.int32))],
-                    names=["value", "salt", "whole", "id", "start"])
+                    [pa.array(values), pa.array(salt.astype(np.int32)), pa.array(whole[of].view(np.int64)),
+                     rows.column(0).take(pa.array(text[of])), pa.array(start.astype(np.int32)),
+                     pa.array((start + lengths[of]).astype(np.int32)), pa.array(chunk[of])],
+                    names=["value", "salt", "whole", "id", "start", "end", "chunk"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(emit, f"value long, salt int, whole long, id {kind}, start int")
+    return docs.mapInArrow(emit, f"value long, salt int, whole long, id {kind}, start int, end int, chunk boolean")
 
 
 def _popular_values(docs: DataFrame) -> list[int]:
     """Values that many of a bounded sample of documents have; their rows are spread over more tasks."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = _paragraph_rows(sample, []).groupBy("value").count()
+    counts = _passage_rows(sample, []).groupBy("value").count()
     return [r.value for r in counts.where(F.col("count") > POPULAR_SHARE * SAMPLED_DOCUMENTS).select("value").collect()]
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, text) of wanted paragraphs; here ``id`` is the paragraph's ``whole``."""
+    """(id, text) of wanted passages; here ``id`` is the passage's ``whole``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(first, ROWS_AT_ONCE)
                 words = split_words(rows.column(0))
-                found = [(p["whole"], words.text(low + p["start"], low + p["start"] + PARAGRAPH_WORDS - 1))
-                         for low, parts in zip(words.bounds, rows.column(1).to_pylist()) for p in parts]
-                yield pa.record_batch([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())],
-                                      names=["id", "text"])
+                parts = rows.column(1)
+                text = np.repeat(np.arange(rows.num_rows), parts.value_lengths().to_numpy())
+                wanted, start, end = (parts.flatten().field(k).to_numpy() for k in range(3))
+                start, end = start + words.bounds[text], end + words.bounds[text]
+                inside = end <= words.bounds[text + 1]
+                wanted, start, end = wanted[inside], start[inside], end[inside]
+                same = hash_passages(words, start, end - start)[0].view(np.int64) == wanted
+                found = [words.text(x, y - 1) for x, y in zip(start[same], end[same])]
+                yield pa.record_batch([pa.array(wanted[same]), pa.array(found, pa.string())], names=["id", "text"])
 
-    per_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("whole", "start")).alias("parts"))
+    per_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("whole", "start", "end")).alias("parts"))
     return docs.join(per_doc, "id").select("text", "parts").mapInArrow(cut, "id long, text string")
 
 
+def _similar_passages(docs: DataFrame, colliding: DataFrame, similarity: float) -> DataFrame:
+    """``whole`` and ``component`` of all passages that are linked with a different one."""
+    pairs = colliding.where("first != whole").select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct().checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
+    places = colliding.join(ends, "whole").groupBy("whole").agg(F.min(F.struct("id", "start", "end")).alias("at"))
+    texts = _texts_of(docs, places.select("whole", "at.*")).checkpoint()
+    release_shuffles(docs.sparkSession)
+    return connected_components(verified_links(pairs, texts, similarity)).withColumnRenamed("node", "whole")
+
+
+def _open_sides(found: DataFrame) -> DataFrame:
+    """(id, cluster, edge, step) for each side of a chunk where its cluster may go on in some document.
+
+    ``edge`` is the first word beyond the chunk and ``step`` the direction from there. A side is open
+    unless another passage of the document, removed if the chunk is, covers that word.
+    """
+    after = Window.partitionBy("id").orderBy("end").rangeBetween(1, Window.unboundedFollowing)
+    before = Window.partitionBy("id").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    gone = F.col("id") != F.col("keeper")
+    next_start = F.when(gone, F.min(F.when(gone, F.col("start"))).over(after)).otherwise(F.min("start").over(after))
+    last_end = F.when(gone, F.max(F.when(gone, F.col("end"))).over(before)).otherwise(F.max("end").over(before))
+    sides = found.select("id", "cluster", "start", "end", "chunk", next_start.alias("next"), last_end.alias("last")).where("chunk").select(
+        "id", "cluster", F.explode(F.array(
+            F.struct(F.col("end").alias("edge"), F.lit(1).alias("step"), F.expr("next is null or next > end").alias("open")),
+            F.struct((F.col("start") - 1).alias("edge"), F.lit(-1).alias("step"), F.expr("last is null or last < start").alias("open"))
+        )).alias("side")).select("id", "cluster", "side.*").checkpoint()
+    return sides.drop("open").join(sides.where("open").select("cluster", "step").distinct(), ["cluster", "step"], "left_semi")
+
+
+def _words_beyond(docs: DataFrame, sides: DataFrame) -> DataFrame:
+    """(run, id, start) for up to REACH words beyond each side; ``run`` is a hash of the cluster and all words up to this one."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(first, ROWS_AT_ONCE)
+                words = split_words(rows.column(1))
+                parts = rows.column(2)
+                text = np.repeat(np.arange(rows.num_rows), parts.value_lengths().to_numpy())
+                cluster, edge, step = (parts.flatten().field(k).to_numpy() for k in range(3))
+                run = mix(cluster.view(np.uint64) + step.astype(np.uint64))
+                at = edge + words.bounds[text]
+                for _ in range(REACH):
+                    inside = (at >= words.bounds[text]) & (at < words.bounds[text + 1])
+                    text, at, step, run = text[inside], at[inside], step[inside], run[inside]
+                    run = mix(run * STEP + words.hashes[at])
+                    yield pa.record_batch([pa.array(run.view(np.int64)), rows.column(0).take(pa.array(text)),
+                                           pa.array((at - words.bounds[text]).astype(np.int32))], names=["run", "id", "start"])
+                    at = at + step
+
+    per_doc = sides.groupBy("id").agg(F.collect_list(F.struct("cluster", "edge", "step")).alias("sides"))
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.join(per_doc, "id").select("id", "text", "sides").mapInArrow(emit, f"run long, id {kind}, start int")
+
+
+def merge_spans(spans: list[dict]) -> list[dict]:
+    """The spans in order, those that overlap or touch as one."""
+    merged: list[dict] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if merged and span["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        else:
+            merged.append(dict(span))
+    return merged
+
+
 def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document that has a repeated passage: id, ``repeated`` and ``removed``.
 
-    Both list the first words (0-based) of its 20-word paragraphs that are also found, equal or
-    nearly so, in another document. ``removed`` leaves out the paragraphs that stay: those of the
-    cluster's document with the smallest id. Every passage of 51 words or more that repeats exactly
-    is found. NULL, empty and shorter texts, rows without id and repeats within one document give
-    no row. Rows that repeat an id need not have the same text; their paragraphs are one document's.
+    Both list spans of words, from ``start`` (0-based) to before ``end``, that are also found in
+    another document. ``removed`` leaves out what stays: the copy in the document with the smallest
+    id. Found is every passage of 51
+    words or more that repeats exactly, wherever it starts, from its first word to its last; shorter
+    ones inside lines are found if they hold a chunk. NULL, empty and shorter texts, rows without id
+    and repeats within one document give no row. Rows that repeat an id need not have the same text;
+    their passages are one document's.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     order = Window.partitionBy("value", "salt").orderBy("whole")
-    rows = _paragraph_rows(docs, _popular_values(docs)).select(
-        "salt", "whole", "id", "start", F.first("whole").over(order).alias("first"),
+    rows = _passage_rows(docs, _popular_values(docs)).select(
+        "*", F.first("whole").over(order).alias("first"),
         F.lag("whole").over(order).alias("before"), F.lead("whole").over(order).alias("after"))
-    colliding = (rows.where("salt > 0 or before is not null or after is not null")
-                 .select("whole", "id", "start", F.nullif("first", "whole").alias("first")).checkpoint())
-    release_shuffles(docs.sparkSession)
-    pairs = colliding.where("first is not null").select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct().checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
-    places = colliding.join(ends, "whole").groupBy("whole").agg(F.min(F.struct("id", "start")).alias("at"))
-    texts = _texts_of(docs, places.select("whole", "at.id", "at.start")).checkpoint()
-    release_shuffles(docs.sparkSession)
-    parts = connected_components(verified_links(pairs, texts, similarity)).withColumnRenamed("node", "whole")
+    colliding = rows.where("salt > 0 or before is not null or after is not null").drop("before", "after").checkpoint()
+    release_shuffles(spark)
+    parts = _similar_passages(docs, colliding, similarity)
 
-    placed = (colliding.select("whole", "id", "start").distinct().join(parts, "whole", "left")
-              .select("id", "start", F.coalesce("component", "whole").alias("cluster")))
+    placed = (colliding.select("whole", "id", "start", "end", "chunk").distinct().join(parts, "whole", "left")
+              .select("id", "start", "end", "chunk", F.coalesce("component", "whole").alias("cluster")))
     clusters = placed.groupBy("cluster").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
-    found = placed.join(clusters.where("keeper != last"), "cluster")
-    return found.groupBy("id").agg(
-        F.sort_array(F.collect_set("start")).alias("repeated"),
-        F.sort_array(F.collect_set(F.when(F.col("id") != F.col("keeper"), F.col("start")))).alias("removed")
-    ).withColumnRenamed("id", id_col)
+    found = placed.join(clusters.where("keeper != last"), "cluster").drop("last").checkpoint()
+    release_shuffles(spark)
+    beyond = _words_beyond(docs, _open_sides(found)).checkpoint()
+    release_shuffles(spark)
+    runs = beyond.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper != last")
+    grown = beyond.join(runs, "run").select("id", "start", (F.col("start") + 1).alias("end"), "keeper")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), *(pa.array([merge_spans(s) for s in batch.column(k).to_pylist()], spans) for k in (1, 2))],
+                                  names=[id_col, "repeated", "removed"])
 
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    span, kind = F.struct("start", "end"), docs.schema["id"].dataType.simpleString()
+    return found.select("id", "start", "end", "keeper").union(grown).groupBy("id").agg(
+        F.collect_set(span).alias("repeated"), F.collect_set(F.when(F.col("id") != F.col("keeper"), span)).alias("removed")
+    ).mapInArrow(merge, f"`{id_col}` {kind}, " + ", ".join(f"{c} array<struct<start: int, end: int>>" for c in ("repeated", "removed")))
 
-def cut_paragraphs(texts: pa.Array, removed: list[list[int] | None]) -> pa.Array:
-    """The texts without their removed paragraphs; text around a gap keeps its own white space."""
+
+def cut_passages(texts: pa.Array, removed: list[list[int]]) -> pa.Array:
+    """The texts without their removed words; text around a gap keeps its own white space.
+
+    ``removed`` has the start and end of each span in turn, in order.
+    """
     words, results = split_words(texts), []
     offsets = np.concatenate([[0], np.cumsum([len(t.encode()) if t else 0 for t in texts.to_pylist()])])
-    for i, starts in enumerate(removed):
+    for i, spans in enumerate(removed):
         if texts[i].as_py() is None:
             results.append(None)
             continue
-        low, at, pieces = words.bounds[i], offsets[i], []
-        for start in () if starts is None else starts:
-            first, last = words.starts[low + start], words.ends[low + start + PARAGRAPH_WORDS - 1]
-            pieces.append(words.data[at:max(first, at)])
-            at = max(at, last)
+        low, high, at, pieces = words.bounds[i], words.bounds[i + 1], offsets[i], []
+        for start, end in zip(spans[::2], spans[1::2]):
+            if low + start < high:
+                pieces.append(words.data[at:words.starts[low + start]])
+                at = words.ends[min(low + end, high) - 1]
         pieces.append(words.data[at:offsets[i + 1]])
         results.append(b"".join(p.tobytes() for p in pieces).decode("utf-8", errors="replace"))
     return pa.array(results, pa.string())
 
 
 def remove_repeats(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its rows and columns, and texts without the paragraphs found removable."""
-    found = repeated_paragraphs(docs, similarity, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("removed").alias("_removed"))
+    """``docs`` with all its rows and columns, and texts without the passages found removable."""
+    flat = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
+    found = repeated_paragraphs(docs, similarity, id_col, text_col).select(F.col(id_col).alias("_id"), flat.alias("_removed"))
 
     @F.pandas_udf("string")
     def cut(texts, removed):
-        return cut_paragraphs(pa.array(texts, pa.string()), list(removed)).to_pandas()
+        return cut_passages(pa.array(texts, pa.string()), list(removed)).to_pandas()
 
     joined = docs.join(found.where(F.size("_removed") > 0), F.col(id_col) == F.col("_id"), "left")
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.coalesce("_removed", F.array().cast("array<int>"))))

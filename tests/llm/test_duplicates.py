@@ -56,6 +56,24 @@ def test_repeated_passages_are_found_and_cut_once(docs_of, prose):
     assert {i: t for i, t in after.items() if i != 2} == {i: t for i, t in before.items() if i != 2}
 
 
+def test_repeated_passages_are_cut_from_first_to_last_word(docs_of, prose):
+    passages = {i: prose(n, 100 + i) for i, n in enumerate((51, 52, 60, 75, 100, 300))}
+    docs = docs_of(*((i, f"{prose(40, i)} {p} {prose(30, 20 + i)}") for i, p in passages.items()),
+                   *((50 + i, f"{prose(35, 50 + i)} {p} {prose(45, 70 + i)}") for i, p in passages.items()))
+    after = {r.doc_id: r.text.split() for r in remove_repeats(docs).collect()}
+    for i, passage in passages.items():
+        assert " ".join(after[i]) == f"{prose(40, i)} {passage} {prose(30, 20 + i)}"
+        assert after[50 + i] == f"{prose(35, 50 + i)} {prose(45, 70 + i)}".split()
+
+
+def test_a_passage_is_cut_whole_when_other_documents_hold_its_parts(docs_of, prose):
+    passage = prose(200, 9).split()
+    docs = docs_of((1, " ".join(passage[:90])), (2, " ".join(passage[90:])), (3, f"{prose(30, 1)} {' '.join(passage)}"),
+                   (4, f"{' '.join(passage)} {prose(30, 2)}"))
+    after = {r.doc_id: r.text.split() for r in remove_repeats(docs).collect()}
+    assert after == {1: passage[:90], 2: passage[90:], 3: prose(30, 1).split(), 4: prose(30, 2).split()}
+
+
 @pytest.mark.parametrize("kept, found", [(40, True), (34, True), (26, False)])
 def test_leaks_need_most_of_an_item(spark, docs_of, prose, kept, found):
     item = prose(40, 1).split()
