@@ -1,6 +1,7 @@
 """Finds and removes passages that repeat across documents: substring deduplication.
 
-Texts are compared by chunks of a fixed length that start at places which the words around them choose, so a passage is cut alike
+Two kinds of passages are compared: the paragraphs of a text, which are its lines, and chunks of a
+fixed length that start at places which the words around them choose, so a passage is cut alike
 wherever it is copied to, also in the middle of a line or across several. Passages collide when
 they share a MinHash value of any band. Colliding passages that differ are compared exactly,
 linked ones are clustered, and each cluster stays in its first document only. Chunks then grow word by word for as long as the documents agree.
@@ -63,6 +64,15 @@ def chunk_starts(words: Words) -> np.ndarray:
     return np.flatnonzero((value <= highest) & (place + CHUNK_WORDS <= ends))
 
 
+def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of every line that is long enough to be compared."""
+    n = len(words.starts)
+    line = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
+    first = np.union1d(np.flatnonzero(np.diff(line)) + 1, words.bounds[words.bounds < n])
+    lengths = np.diff(np.append(first, n))
+    return first[lengths >= CHUNK_WORDS], lengths[lengths >= CHUNK_WORDS]
+
+
 def hash_passages(words: Words, starts: np.ndarray, lengths: np.ndarray, bands: int = 0) -> tuple[np.ndarray, list[np.ndarray]]:
     """A hash of all words of each passage, and its MinHash value in each band."""
     if not len(starts):
@@ -89,8 +99,11 @@ def _passage_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(first, ROWS_AT_ONCE)
                 words = split_words(rows.column(1))
+                lines, lengths = paragraphs(words)
                 starts = chunk_starts(words)
-                lengths, chunk = np.full(len(starts), CHUNK_WORDS), np.ones(len(starts), bool)
+                chunk = np.repeat([False, True], [len(lines), len(starts)])
+                starts = np.concatenate([lines, starts])
+                lengths = np.concatenate([lengths, np.full(len(starts) - len(lines), CHUNK_WORDS)])
                 text = np.searchsorted(words.bounds, starts, "right") - 1
                 whole, values = hash_passages(words, starts, lengths, PARAGRAPH_BANDS)
                 banded = [np.flatnonzero(~chunk | (band < CHUNK_BANDS)) for band in range(PARAGRAPH_BANDS)]
@@ -209,7 +222,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
 
     Both list spans of words, from ``start`` (0-based) to before ``end``, that are also found in
     another document. ``removed`` leaves out what stays: the copy in the document with the smallest
-    id. Found is every passage of 51
+    id. Found are lines of 20 words or more that are equal or nearly so, and every passage of 51
     words or more that repeats exactly, wherever it starts, from its first word to its last; shorter
     ones inside lines are found if they hold a chunk. NULL, empty and shorter texts, rows without id
     and repeats within one document give no row. Rows that repeat an id need not have the same text;

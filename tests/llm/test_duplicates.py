@@ -74,6 +74,18 @@ def test_a_passage_is_cut_whole_when_other_documents_hold_its_parts(docs_of, pro
     assert after == {1: passage[:90], 2: passage[90:], 3: prose(30, 1).split(), 4: prose(30, 2).split()}
 
 
+def test_paragraphs_with_a_changed_word_are_found(docs_of, prose):
+    rows = []
+    for i in range(20):
+        words = prose(52 if i % 2 else 60, 100 + i).split()
+        changed = words[:len(words) // 2] + ["other"] + words[len(words) // 2 + 1:]
+        rows += [(i, f"{prose(25, i)}\n{' '.join(words)}"), (50 + i, f"{' '.join(changed)}\n{prose(25, 50 + i)}")]
+    rows += [(90, f"{prose(22, 90)}\n{prose(30, 91)}"), (91, f"{prose(22, 90)}\n{prose(30, 92)}")]
+    after = {r.doc_id: r.text.split() for r in remove_repeats(docs_of(*rows)).collect()}
+    assert all(after[50 + i] == prose(25, 50 + i).split() for i in range(20)) and after[91] == prose(30, 92).split()
+    assert all(after[i] == text.split() for i, text in rows if i < 50 or i == 90)
+
+
 @pytest.mark.parametrize("kept, found", [(40, True), (34, True), (26, False)])
 def test_leaks_need_most_of_an_item(spark, docs_of, prose, kept, found):
     item = prose(40, 1).split()
