@@ -238,10 +238,10 @@ def _linked(docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFram
                           F.first("size").over(order).alias("first_size"), F.lead("id").over(order).alias("next"))
     with stored(shared.where("salt > 0 or id != first or next != id").drop("next")) as members:
         release_shuffles(spark)
-        return _connect(members, docs, profiles, similarity)
+        return connect_members(members, docs, profiles, similarity)
 
 
-def _connect(members: DataFrame, docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+def connect_members(members: DataFrame, docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
     """Components of all links between documents that share an index entry."""
     spark = docs.sparkSession
 

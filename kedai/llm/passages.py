@@ -3,8 +3,9 @@
 Two kinds of passages are compared: the paragraphs of a text, which are its lines, and chunks of a
 fixed length that start at places which the words around them choose, so a passage is cut alike
 wherever it is copied to, also in the middle of a line or across several. Passages collide when
-they share a MinHash value of any band. Colliding passages that differ are compared exactly,
-linked ones are clustered, and each cluster stays in its first document only. Chunks then grow word by word for as long as the documents agree.
+they share a MinHash value of any band. All colliding passages that differ are compared exactly
+unless links to others connect them already, linked ones are clustered, and each cluster stays in
+its first document only. Chunks then grow word by word for as long as the documents agree.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kedai.llm.components import connected_components, release_shuffles
-from kedai.llm.jaccard_join import verified_links
+from kedai.llm.components import release_shuffles
+from kedai.llm.jaccard_join import connect_members, profile_documents
 from kedai.llm.words import STEP, Words, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
@@ -153,12 +154,18 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _similar_passages(docs: DataFrame, colliding: DataFrame, similarity: float) -> DataFrame:
     """``whole`` and ``component`` of all passages that are linked with a different one."""
-    pairs = colliding.where("first != whole").select(F.col("first").alias("a"), F.col("whole").alias("b")).distinct().checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("whole")).distinct()
-    places = colliding.join(ends, "whole").groupBy("whole").agg(F.min(F.struct("id", "start", "end")).alias("at"))
-    texts = _texts_of(docs, places.select("whole", "at.*")).checkpoint()
-    release_shuffles(docs.sparkSession)
-    return connected_components(verified_links(pairs, texts, similarity)).withColumnRenamed("node", "whole")
+    spark = docs.sparkSession
+    mixed = colliding.groupBy("value").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low != high")
+    members = (colliding.join(mixed, "value")
+               .select(F.col("value").alias("entry"), "salt", F.col("whole").alias("id"), "first").distinct().checkpoint())
+    places = (colliding.join(members.select(F.col("id").alias("whole")).distinct(), "whole")
+              .groupBy("whole").agg(F.min(F.struct("id", "start", "end")).alias("at")))
+    texts = _texts_of(docs, places.select("whole", "at.*")).dropDuplicates(["id"]).checkpoint()
+    profiles = profile_documents(texts).checkpoint()
+    sizes = profiles.select("id", "size")
+    members = members.join(sizes, "id").join(sizes.toDF("first", "first_size"), "first").checkpoint()
+    release_shuffles(spark)
+    return connect_members(members, texts, profiles, similarity).withColumnRenamed("node", "whole")
 
 
 def _open_sides(found: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ def test_paragraphs_with_a_changed_word_are_found(docs_of, prose):
     assert all(after[i] == text.split() for i, text in rows if i < 50 or i == 90)
 
 
+def test_similar_paragraphs_are_found_among_unlike_ones_with_a_common_phrase(docs_of, prose):
+    phrase = prose(30, 99)
+    rows = [(i + 50 * k, f"{phrase} {prose(14, i)} end{k}") for i in range(40) for k in (0, 1)]
+    found = {r.doc_id: r.removed for r in repeated_paragraphs(docs_of(*rows)).collect()}
+    assert all([(s.start, s.end) for s in found[50 + i]] == [(0, 45)] for i in range(40))
+
+
 @pytest.mark.parametrize("kept, found", [(40, True), (34, True), (26, False)])
 def test_leaks_need_most_of_an_item(spark, docs_of, prose, kept, found):
     item = prose(40, 1).split()
