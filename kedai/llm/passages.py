@@ -91,7 +91,8 @@ def hash_passages(words: Words, starts: np.ndarray, lengths: np.ndarray, bands:
 def _passage_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
     """(value, salt, whole, id, start, end, chunk) for each passage and band; ``whole`` is a hash of all its words.
 
-    ``salt`` spreads the rows of popular values; it is 0 for all others.
+    Paragraphs never share a value with chunks, of which they would meet their own. ``salt`` spreads
+    the rows of popular values; it is 0 for all others.
     """
     known = np.array(sorted(popular), np.int64)
 
@@ -108,7 +109,7 @@ def _passage_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
                 text = np.searchsorted(words.bounds, starts, "right") - 1
                 whole, values = hash_passages(words, starts, lengths, PARAGRAPH_BANDS)
                 banded = [np.flatnonzero(~chunk | (band < CHUNK_BANDS)) for band in range(PARAGRAPH_BANDS)]
-                values = np.concatenate([v[of] for v, of in zip(values, banded)]).view(np.int64)
+                values = np.concatenate([mix(v[of] + chunk[of]) for v, of in zip(values, banded)]).view(np.int64)
                 of = np.concatenate(banded)
                 salt = np.where(np.isin(values, known), mix(whole + starts.astype(np.uint64))[of] % SALTS + 1, 0)
                 start = (starts - words.bounds[text])[of]
@@ -238,11 +239,10 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    order = Window.partitionBy("value", "salt").orderBy("whole")
+    group = Window.partitionBy("value", "salt")
     rows = _passage_rows(docs, _popular_values(docs)).select(
-        "*", F.first("whole").over(order).alias("first"),
-        F.lag("whole").over(order).alias("before"), F.lead("whole").over(order).alias("after"))
-    colliding = rows.where("salt > 0 or before is not null or after is not null").drop("before", "after").checkpoint()
+        "*", *(F.min(c).over(group).alias(name) for c, name in (("whole", "first"), ("id", "low"))), F.max("id").over(group).alias("high"))
+    colliding = rows.where("salt > 0 or low != high").drop("low", "high").checkpoint()
     release_shuffles(spark)
     parts = _similar_passages(docs, colliding, similarity)
 
