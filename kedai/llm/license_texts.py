@@ -1,4 +1,4 @@
-"""Short public licences and the notices that name a licence, as known texts for the licence scan."""
+"""Public licences and the notices that name a licence, as known texts for the licence scan; long texts as digests."""
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -66,6 +66,44 @@ LICENSE_TEXTS = {
     "BSD-3-Clause": BSD_2_CLAUSE_TERMS + BSD_3_CLAUSE_TERM + BSD_WARRANTY,
 }
 
+#: Titles that usually stand above the text of a short licence.
+LICENSE_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
+#: SHA-256 of the canonical form of long licences: the entire text, then what ends with its terms.
+LICENSE_DIGESTS = {
+    "Apache-2.0": [
+        "1896b8e15412430f8e8efd6387b6afbd5ae6c699649be452de8f08e14c85cbb6",
+        "47366a6ddc6284a850790ecf14dd818534cd19b4daff8133d79e390de94e41cf",
+    ],
+    "GPL-2.0": [
+        "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+        "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34",
+    ],
+    "GPL-3.0": [
+        "5a03c45024821019e59bbbf8d5bd13f8395e4e13204f3e1cf7fb58b2422ec219",
+        "ad4a8c0f86b40eeaec03087f95684ff7965ffea480d1a58d4d7d9cb5ea929725",
+    ],
+    "LGPL-2.1": [
+        "cede37d9e3798d7723623960a5fed8377eb7f2b8275723c4d484d1aa3a940c1c",
+        "50ca9f18a1e1c8c0e26cf61badecdfc63423ef4da236936652a9395a68c6aad3",
+    ],
+    "LGPL-3.0": [
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    ],
+    "MPL-2.0": [
+        "8f0473f9c917c507827dca355168119bb065ca1a9dab0e366988bcdba5fa039b",
+    ],
+    "CC0-1.0": [
+        "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
+    ],
+}
+
 #: How notices name each licence.
 LICENSE_NAMES = {
     "MIT": ["MIT License"],

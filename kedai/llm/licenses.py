@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.llm.license_texts import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_FORMS
+from kedai.llm.license_texts import LICENSE_DIGESTS, LICENSE_NAMES, LICENSE_TEXTS, LICENSE_TITLES, NOTICE_FORMS
 
 #: Spellings and signs that mean the same in a licence.
 EQUIVALENTS = {
@@ -43,9 +43,11 @@ def canonical_text(lines: Column) -> Column:
 def known_digests(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
     """``license`` and ``digest`` of each known text; ``texts`` adds own ones by licence name."""
     notices = [(name, form.format(title)) for name, titles in LICENSE_NAMES.items() for title in titles for form in NOTICE_FORMS]
-    rows = spark.createDataFrame([*LICENSE_TEXTS.items(), *notices, *(texts or {}).items()], "license string, text string")
+    titled = [(name, f"{title}\n{LICENSE_TEXTS[name]}") for name, titles in LICENSE_TITLES.items() for title in titles]
+    rows = spark.createDataFrame([*LICENSE_TEXTS.items(), *titled, *notices, *(texts or {}).items()], "license string, text string")
+    long = spark.createDataFrame([(name, digest) for name, digests in LICENSE_DIGESTS.items() for digest in digests], "license string, digest string")
     canonical = canonical_text(canonical_lines(F.col("text")))
-    return rows.groupBy(F.sha2(canonical, 256).alias("digest")).agg(F.min("license").alias("license"))
+    return rows.select("license", F.sha2(canonical, 256).alias("digest")).union(long).groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

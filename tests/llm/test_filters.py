@@ -1,3 +1,4 @@
+import os
 import re
 from collections import Counter
 
@@ -74,3 +75,19 @@ def test_licences_survive_case_punctuation_and_copyright_lines(spark, docs_of):
                    (4, None), (5, ""))
     found = {(r.doc_id, r.line, r.license) for r in scan_licenses(docs, known_digests(spark)).collect()}
     assert found == {(1, None, "MIT"), (2, 1, "MIT")}
+
+
+def test_licence_files_are_found_with_their_title(spark, docs_of):
+    docs = docs_of((1, "MIT License\n\nCopyright (c) 2020 Somebody\n" + MIT), (2, "The MIT License (MIT)\n" + MIT))
+    assert {(r.doc_id, r.line, r.license) for r in scan_licenses(docs, known_digests(spark)).collect()} == {(1, None, "MIT"), (2, None, "MIT")}
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="needs the licence texts that Debian installs")
+def test_long_licences_are_found_whole(spark, docs_of):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = []
+    for name in files:
+        with open(f"/usr/share/common-licenses/{name}", encoding="utf-8") as file:
+            texts.append(file.read().upper())
+    found = [(r.doc_id, r.license) for r in scan_licenses(docs_of(*enumerate(texts)), known_digests(spark)).where("line is null").collect()]
+    assert sorted(found) == list(enumerate(files.values()))
