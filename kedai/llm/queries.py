@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,12 @@ from kedai.llm.jaccard_join import jaccard_classes
 from kedai.llm.licenses import known_digests, scan_licenses
 from kedai.llm.passages import repeated_paragraphs
 from kedai.llm.quality_rules import judge_quality
+from kedai.llm.source_divergence import source_divergence
 from kedai.llm.toxicity import labelled_sample, score_toxicity, train_classifier
 from kedai.llm.url_rules import UrlRule, judge_urls
+from kedai.llm.vector_codes import encode_vectors, fit_codebooks
+from kedai.operators.joins import bounded_broadcast
+from kedai.session import ensure_checkpoint_dir
 
 #: Entries of the url list: allowed and blocked hosts, some only below a language folder.
 URL_RULES = [
@@ -101,3 +106,20 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold(5) == 1
     scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words each one overuses."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with its error and the one of all vectors with its label."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = fit_codebooks(vectors)
+    ensure_checkpoint_dir(spark)
+    codes = encode_vectors(vectors, codebooks).checkpoint()
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(bounded_broadcast(errors), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
