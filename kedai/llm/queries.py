@@ -16,6 +16,7 @@ from kedai.llm.jaccard_join import jaccard_classes
 from kedai.llm.licenses import known_digests, scan_licenses
 from kedai.llm.passages import repeated_paragraphs
 from kedai.llm.quality_rules import judge_quality
+from kedai.llm.repeated_strings import remove_repeated_strings
 from kedai.llm.source_divergence import source_divergence
 from kedai.llm.toxicity import labelled_sample, score_toxicity, train_classifier
 from kedai.llm.url_rules import UrlRule, judge_urls
@@ -123,3 +124,8 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return codes.join(bounded_broadcast(errors), F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier one has too."""
+    return remove_repeated_strings(_table(spark, tables_dir, "documents")).drop("kept")
