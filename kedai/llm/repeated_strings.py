@@ -90,9 +90,12 @@ def find_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _ranges_of(leads: np.ndarray, salt: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The range of each lead, and whether the lead is spread over several; ``salt`` chooses among them."""
+    """The range of each lead, and whether the lead is spread over several; ``salt`` chooses among them.
+
+    A lead stays in one range unless that alone would be more than the share of a task.
+    """
     low, high = (np.searchsorted(splitters, leads, side) for side in ("left", "right"))
-    spread = high - low > 1
+    spread = high - low > RANGES_PER_TASK
     return np.where(spread, low + salt % np.maximum(high - low + 1, 1), low).astype(np.int32), spread
 
 
