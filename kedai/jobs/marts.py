@@ -23,15 +23,15 @@ MART_VIEWS = ["daily_sales_transaction", "daily_sales_trend", "weekly_sales_tren
               "weekly_sales_trend_by_year", "month_to_date_sales"]
 
 
-def publish(spark: SparkSession, transactions: DataFrame, mart_dir: str) -> dict[str, DataFrame]:
-    """Write the marts under ``mart_dir`` and publish each as a catalog view that all sessions can read."""
+def publish(spark: SparkSession, transactions: DataFrame, mart_dir: str, database: str = "default") -> dict[str, DataFrame]:
+    """Write the marts under ``mart_dir`` and publish each as a view of ``database`` that all sessions can read."""
     version = f"{mart_dir.rstrip('/')}/v={uuid.uuid4().hex[:12]}"
 
     def written(name: str, df: DataFrame) -> DataFrame:
         path = f"{version}/{name}"
         df.write.parquet(path)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-        return spark.table(name)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+        return spark.table(f"`{database}`.`{name}`")
 
     tx = written("daily_sales_transaction", transactions)
     views = {

@@ -69,17 +69,6 @@ def _db(spark: SparkSession, root: str | None) -> StagingDatabase:
     return db
 
 
-def create_staging_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Create the staging tables if absent; existing ones are left untouched.
-
-    Returns one row per table: whether this call created it, its rows and location.
-    """
-    db = StagingDatabase(spark, root or new_job_dir(spark, "staging"))
-    created = db.create_if_absent()
-    rows = [(name, created[name], t.current().count(), t.root) for name, t in db.tables().items()]
-    return spark.createDataFrame(rows, "table_name string, created boolean, n_rows bigint, location string")
-
-
 def stage_two_order_runs(spark: SparkSession, tables_dir: str, db: StagingDatabase):
     """Run 1 inserts lines landed before 2023 (cleaned alone); run 2 upserts the rest."""
     run1, run2 = plans.order_runs(tables.order_lines(spark, tables_dir))

@@ -31,8 +31,8 @@ def rows_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def validity_intervals(versions: DataFrame, key: str, start: str, end_col: str = "_valid_to") -> DataFrame:
-    """Give each version of ``key`` an exclusive end: the start of its next version.
+def validity_intervals(versions: DataFrame, key: str | Sequence[str], start: str, end_col: str = "_valid_to") -> DataFrame:
+    """Give each version of ``key``, one column or several, an exclusive end: the start of its next version.
 
     Versions with a NULL start never hold and are dropped.
     """
@@ -40,25 +40,29 @@ def validity_intervals(versions: DataFrame, key: str, start: str, end_col: str =
     return versions.filter(F.col(start).isNotNull()).withColumn(end_col, F.lead(start).over(w))
 
 
-def asof_join(lines: DataFrame, versions: DataFrame, key: str, line_date: str, version_date: str,
+def asof_join(lines: DataFrame, versions: DataFrame, key: str | Sequence[str], line_date: str, version_date: str,
               version_cols: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS,
               known_small: bool | None = None) -> DataFrame:
     """Left as-of join: each line gets the version of its ``key`` with the greatest
     ``version_date`` on or before ``line_date``. Unmatched lines keep NULL version columns.
 
+    ``key`` is one column or several, none of them NULL where a version is to match.
     ``versions`` must hold one row per (key, version_date).
     """
-    iv = validity_intervals(versions.select(key, version_date, *version_cols), key, version_date)
-    iv = iv.withColumnRenamed(key, "_vkey")
+    keys = [key] if isinstance(key, str) else list(key)
+    iv = validity_intervals(versions.select(*keys, version_date, *version_cols), keys, version_date)
+    iv = iv.withColumnsRenamed({k: f"_v_{k}" for k in keys})
+    renamed = [f"_v_{k}" for k in keys]
     if known_small is None:
         known_small = rows_at_most(versions, max_broadcast_rows)
-    cond = ((F.col(key) == F.col("_vkey")) & (F.col(line_date) >= F.col(version_date))
-            & (F.col("_valid_to").isNull() | (F.col(line_date) < F.col("_valid_to"))))
+    cond = (F.col(line_date) >= F.col(version_date)) & (F.col("_valid_to").isNull() | (F.col(line_date) < F.col("_valid_to")))
+    for k in keys:
+        cond = (F.col(k) == F.col(f"_v_{k}")) & cond
     if known_small:
-        return lines.join(F.broadcast(iv), cond, "left").drop("_vkey", "_valid_to")
+        return lines.join(F.broadcast(iv), cond, "left").drop(*renamed, "_valid_to")
     # Versions are looked up once per key and day; joining lines on both spreads a hot key over its days.
-    found = lines.select(key, line_date).distinct().join(iv, cond).drop("_vkey", "_valid_to")
-    return lines.join(found, [key, line_date], "left").select(*lines.columns, version_date, *version_cols)
+    found = lines.select(*keys, line_date).distinct().join(iv, cond).drop(*renamed, "_valid_to")
+    return lines.join(found, [*keys, line_date], "left").select(*lines.columns, version_date, *version_cols)
 
 
 def expand_days(ranges: DataFrame, start: str, end: str, day_col: str = "day") -> DataFrame:
@@ -69,12 +73,16 @@ def expand_days(ranges: DataFrame, start: str, end: str, day_col: str = "day") -
 
 def interval_join(lines: DataFrame, ranges: DataFrame, line_date: str, start: str, end: str,
                   range_cols: Sequence[str], max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                  known_small: bool | None = None) -> DataFrame:
+                  known_small: bool | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Left point-in-interval join: every (line, range) with start <= date <= end,
-    and one row with NULL range columns for a line that no range covers.
+    and one row with NULL range columns for a line that no range covers. Ranges only
+    cover lines with equal ``by`` columns, NULL matching NULL.
 
     Ranges are expanded to days so the join is an equi-join on the date.
     """
-    days = expand_days(ranges.select(start, end, *range_cols), start, end, "_day").drop(start, end)
+    days = expand_days(ranges.select(start, end, *range_cols, *[F.col(c).alias(f"_r_{c}") for c in by]), start, end, "_day").drop(start, end)
     days = bounded_broadcast(days, max_broadcast_rows, known_small)
-    return lines.join(days, F.col(line_date) == F.col("_day"), "left").drop("_day")
+    cond = F.col(line_date) == F.col("_day")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    return lines.join(days, cond, "left").drop("_day", *[f"_r_{c}" for c in by])

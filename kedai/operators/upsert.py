@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from kedai.operators.ordered import hashed_dense_ids
 from kedai.operators.rows import keep_last
+from kedai.session import ensure_checkpoint_dir
 
 
 def last_per_key(batch: DataFrame, keys: Sequence[str], values: Sequence[str], seq: str) -> DataFrame:
@@ -38,7 +39,9 @@ def merge(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], value
     cols += [F.when(has_b, F.col("_b_" + v)).otherwise(F.col(v)).alias(v) for v in values]
     if not id_col:
         return j.select(*cols)
-    merged = j.select(F.col(id_col), *cols)
+    # Known and new rows are read apart, and new ones twice to number them; stored, the join runs once.
+    ensure_checkpoint_dir(target.sparkSession)
+    merged = j.select(F.col(id_col), *cols).checkpoint()
     known = merged.filter(F.col(id_col).isNotNull())
     fresh = merged.filter(F.col(id_col).isNull()).drop(id_col)
     top = id_start if id_start is not None else target.agg(

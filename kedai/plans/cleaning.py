@@ -7,7 +7,7 @@ summed. Source order is the ``line_no`` column.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -43,18 +43,18 @@ def by_order(d: DataFrame) -> DataFrame:
     return d.repartition("order_id")
 
 
-def menu_steps_isolate() -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
+def menu_steps_isolate(by: Sequence[str] = ()) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
     return [
-        ("dedup", lambda d: rows.keep_last(d, S.MENU_DEDUP_KEY, SEQ)),
+        ("dedup", lambda d: rows.keep_last(d, [*by, *S.MENU_DEDUP_KEY], SEQ)),
         ("missing_measures", lambda d: rows.drop_nulls(d, ["price", "cogs", "effective_date"])),
         ("missing_keys", lambda d: rows.drop_nulls(d, ["menu_id", "brand", "name"])),
         ("negatives", lambda d: rows.drop_negatives(d, S.MENU_NUMERIC)),
     ]
 
 
-def promotion_steps() -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
+def promotion_steps(by: Sequence[str] = ()) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
     return [
-        ("dedup", lambda d: rows.keep_last(d, S.PROMOTION_DEDUP_KEY, SEQ)),
+        ("dedup", lambda d: rows.keep_last(d, [*by, *S.PROMOTION_DEDUP_KEY], SEQ)),
         ("incomplete", lambda d: rows.drop_nulls(d, S.PROMOTION_COLUMNS)),
         ("negatives", lambda d: rows.drop_negatives(d, S.PROMOTION_NUMERIC)),
     ]
@@ -71,12 +71,14 @@ def clean_orders_isolate(lines: DataFrame) -> DataFrame:
     return run_steps(lines.select(*ORDER_OUT), order_steps_isolate())
 
 
-def clean_menu_isolate(menu: DataFrame) -> DataFrame:
-    return run_steps(menu.select(*MENU_OUT), menu_steps_isolate())
+def clean_menu_isolate(menu: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Default menu cleaning, of each value of the ``by`` columns on its own rows."""
+    return run_steps(menu.select(*by, *MENU_OUT), menu_steps_isolate(by))
 
 
-def clean_promotions(promotions: DataFrame) -> DataFrame:
-    return run_steps(promotions.select(*PROMO_OUT), promotion_steps())
+def clean_promotions(promotions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Promotion cleaning, of each value of the ``by`` columns on its own rows."""
+    return run_steps(promotions.select(*by, *PROMO_OUT), promotion_steps(by))
 
 
 def clean_orders_isolate_by(lines: DataFrame, batch_col: str) -> DataFrame:

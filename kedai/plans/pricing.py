@@ -8,6 +8,8 @@ published behaviour and the marts count such lines once per promotion.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kedai.functions.money import MONEY, capped_discount
@@ -33,12 +35,13 @@ def attach_versions(orders: DataFrame, menu: DataFrame, keep_cols=("line_no",),
     return asof_join(base, menu, "menu_id", "sales_date", "effective_date", VERSION_COLS, known_small=menu_small)
 
 
-def latest_version_per_item(priced: DataFrame) -> DataFrame:
+def latest_version_per_item(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One line per (order_id, menu_id): the newest matched version (unmatched last),
     then the latest sale date. An aggregation, so hot items are reduced per task."""
     rank = date_pair_rank(F.col("effective_date"), F.col("sales_date"))
-    rest = [c for c in priced.columns if c not in ("order_id", "menu_id")]
-    kept = priced.groupBy("order_id", "menu_id").agg(
+    keys = [*by, "order_id", "menu_id"]
+    rest = [c for c in priced.columns if c not in keys]
+    kept = priced.groupBy(*keys).agg(
         *[F.max_by(F.col(c), rank).alias(c) for c in rest])
     return kept.select(*priced.columns)
 
@@ -55,7 +58,8 @@ def date_pair_rank(first: Column, second: Column) -> Column:
     return hi * F.lit(1 << 22) + lo
 
 
-def versioned_lines(orders: DataFrame, menu: DataFrame, menu_small: bool | None = None) -> DataFrame:
+def versioned_lines(orders: DataFrame, menu: DataFrame, menu_small: bool | None = None,
+                    by: Sequence[str] = ()) -> DataFrame:
     """Kept, version-matched lines before promotions are paired.
 
     Lines carry only the date of their version while one per item is chosen, so that
@@ -63,26 +67,27 @@ def versioned_lines(orders: DataFrame, menu: DataFrame, menu_small: bool | None
     """
     if menu_small is None:
         menu_small = rows_at_most(menu)
-    lines = orders.select("order_id", "menu_id", "quantity", "sales_date")
+    lines = orders.select(*by, "order_id", "menu_id", "quantity", "sales_date")
     kept = latest_version_per_item(
-        asof_join(lines, menu, "menu_id", "sales_date", "effective_date", [], known_small=menu_small))
-    versions = menu.select("menu_id", "effective_date", *VERSION_COLS)
-    return kept.join(F.broadcast(versions) if menu_small else versions, ["menu_id", "effective_date"], "left").select(
+        asof_join(lines, menu, [*by, "menu_id"], "sales_date", "effective_date", [], known_small=menu_small), by)
+    versions = menu.select(*by, "menu_id", "effective_date", *VERSION_COLS)
+    return kept.join(F.broadcast(versions) if menu_small else versions, [*by, "menu_id", "effective_date"], "left").select(
         *kept.columns, *VERSION_COLS)
 
 
-def apply_promotions(lines: DataFrame, promotions: DataFrame, days_small: bool | None = None) -> DataFrame:
+def apply_promotions(lines: DataFrame, promotions: DataFrame, days_small: bool | None = None,
+                     by: Sequence[str] = ()) -> DataFrame:
     """Pair lines with covering promotions and compute the discounted money columns."""
-    promos = promotions.select("start_date", "end_date",
+    promos = promotions.select(*by, "start_date", "end_date",
                                F.col("disc_value").alias("_rate"), F.col("max_disc").alias("_cap"),
                                F.lit(True).alias("_matched"))
     j = interval_join(lines, promos, "sales_date", "start_date", "end_date", ["_rate", "_cap", "_matched"],
-                      known_small=days_small)
+                      known_small=days_small, by=by)
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     disc = capped_discount(F.col("price"), F.col("_rate"), F.col("_cap"), matched)
     after = (F.col("price") - disc).cast(MONEY)
     return j.select(
-        "order_id", "menu_id", "quantity", "sales_date", "brand", "name",
+        *by, "order_id", "menu_id", "quantity", "sales_date", "brand", "name",
         F.col("price").alias("price_per_menu_befdisc"),
         after.alias("price_per_menu_afdisc"),
         disc.alias("disc_value"),
@@ -94,10 +99,12 @@ def apply_promotions(lines: DataFrame, promotions: DataFrame, days_small: bool |
 
 
 def daily_sales_transaction(orders: DataFrame, menu: DataFrame, promotions: DataFrame,
-                            menu_small: bool | None = None, days_small: bool | None = None) -> DataFrame:
+                            menu_small: bool | None = None, days_small: bool | None = None,
+                            by: Sequence[str] = ()) -> DataFrame:
     """Staged orders, menu and promotions -> priced, discounted order lines.
 
     ``menu_small`` and ``days_small`` carry the caller's proof that the menu and the
-    promotion days fit a broadcast; None counts them.
+    promotion days fit a broadcast; None counts them. Lines only meet versions and
+    promotions with equal ``by`` columns, which the result starts with.
     """
-    return apply_promotions(versioned_lines(orders, menu, menu_small), promotions, days_small)
+    return apply_promotions(versioned_lines(orders, menu, menu_small, by), promotions, days_small, by)

@@ -35,13 +35,13 @@ def test_refresh_matches_sql_and_rerun_is_idempotent(spark, odd_dir):
     assert os.path.isdir(os.path.join(root, "quarantine", "order", "run_date=2024-01-02"))
 
 
-def test_refresh_fill_policy_runs(spark, small_dir):
-    out = marts.sales_mart_refresh(spark, small_dir, "fill", dt.date(2024, 1, 2))
-    assert out.count() > 0
+def test_refresh_takes_any_other_text_for_fill(spark, small_dir):
+    filled, other = (sorted(marts.sales_mart_refresh(spark, small_dir, policy, dt.date(2024, 1, 2)).collect()) for policy in ("fill", ""))
+    assert filled == other and filled != sorted(marts.sales_mart_refresh(spark, small_dir, "isolate", dt.date(2024, 1, 2)).collect())
 
 
 def test_refresh_rejects_bad_parameters(spark):
     with pytest.raises(ValueError):
-        marts.sales_mart_refresh(spark, "/nonexistent-folder", "", dt.date(2024, 1, 1))
+        marts.sales_mart_refresh(spark, "/nonexistent-folder", None, dt.date(2024, 1, 1))
     with pytest.raises(ValueError):
         marts.sales_mart_refresh(spark, "/nonexistent-folder", "isolate", "2024-01-01")

@@ -80,14 +80,6 @@ def test_promotion_moves(spark):
     assert len(by_id) == 1 and str(by_id[0].start_date) == "2021-01-01" and str(by_id[0].disc_value) == "0.300"
 
 
-def test_create_leaves_existing_tables(spark, small_dir):
-    root = _root()
-    first = {r.table_name: r.created for r in staging.create_staging_tables(spark, small_dir, root).collect()}
-    staging.stage_menu_upsert(spark, small_dir, root)
-    again = {r.table_name: (r.created, r.n_rows) for r in staging.create_staging_tables(spark, small_dir, root).collect()}
-    assert all(first.values()) and not any(c for c, _ in again.values()) and again["menu"][1] > 0
-
-
 def test_incremental_matches_sql_and_resume_equals_uninterrupted(spark, small_dir):
     full = staging.incremental_stage_orders(spark, small_dir, _root(), days_per_commit=200)
     assert_same(full.select(*S.ORDER_COLUMNS), staging_sql.INCREMENTAL_STAGED_ORDERS_SQL, small_dir)
