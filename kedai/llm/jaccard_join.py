@@ -1,13 +1,13 @@
 """Exact Jaccard join of documents on their word shingles, by partitioning the universe of shingles.
 
-Shingles are hashed into segments, more of them for documents of a larger size band. Two sets
-as similar as wanted differ in few shingles, so most of their segments hold equal subsets. Each
-document is indexed under just enough of its segment subsets that a similar one must share one
-of them, and the cheapest are taken: subsets that a sample of documents shows to be popular come
-last. Sets so small that they differ by one shingle at most are indexed whole, together with all
-subsets that lack one shingle.
-
-Documents that share an index entry are compared: first with the entry's smallest id, then,
+Documents with equal sets of shingles are one node. Shingles are hashed into segments, a few more
+than similar sets of a size band can differ by, so a segment holds several shingles and unlike
+documents hardly ever agree in one. Each set is indexed under just enough of its segment subsets
+that a similar one must share one of them, and the cheapest are taken: what a subset costs is how
+often it occurs, from a table of counts over all documents. Sets so small that they differ by one
+shingle at most are indexed whole, together with all subsets that lack one shingle.
+
+Nodes that share an index entry are compared: first with the entry's smallest id, then,
 while that leaves many of an entry's documents unconnected, with the one that was found similar
 most often, and at last all that are still unconnected with each other. A comparison starts with
 how many shingles fall into each range of hash values; only pairs that these counts allow to be
@@ -26,11 +26,15 @@ from pyspark.sql.window import Window
 
 from kedai.llm.components import connected_components, release_shuffles, stored
 from kedai.llm.words import STEP, mix, shingles, split_words
+from kedai.operators.joins import bounded_broadcast
 from kedai.session import ensure_checkpoint_dir
 
 ROWS_AT_ONCE = 512
-SAMPLED_DOCUMENTS = 10_000
-POPULAR_ENTRIES = 200_000
+#: Segments for each shingle of the largest set of a band, and more for small ones: enough that hardly
+#: any set has fewer filled segments than it is indexed under.
+SEGMENT_SHARE, MORE_SEGMENTS = 0.27, 8
+#: Counters of index entries. Those well above the average one are popular, and spread over SALTS groups.
+COUNTERS = 1 << 16
 SALTS = np.uint64(64)
 PAIRS_PER_ROW = 4
 #: Ranges of hash values in which the shingles of a document are counted, up to 255 in each.
@@ -51,9 +55,10 @@ def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class SegmentIndex:
     """Index entries of shingle sets for a least ``similarity``."""
 
-    def __init__(self, similarity: float, popular: np.ndarray):
+    def __init__(self, similarity: float, counts: np.ndarray):
         self.similarity = similarity
-        self.popular = popular
+        self.counts = counts
+        self.limit = 1000 + 4 * counts.mean()
 
     def differing(self, size, other):
         """Most shingles in which similar sets of these sizes can differ."""
@@ -87,7 +92,7 @@ class SegmentIndex:
             if not most:
                 return mix(whole), np.arange(len(sizes))
             return mix(np.concatenate([whole, whole[owner] - values])), np.concatenate([np.arange(len(sizes)), owner])
-        segments = largest
+        segments = int(SEGMENT_SHARE * largest) + MORE_SEGMENTS
         segment = ((members >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.ones(len(members), bool)
         first[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
@@ -96,7 +101,7 @@ class SegmentIndex:
         owner = owner[first]
         if every:
             return entries, owner
-        order = np.lexsort((entries, self.is_popular(entries), owner))
+        order = np.lexsort((entries, self.cost(entries), owner))
         needed = self.differing(sizes, np.minimum(largest, sizes / self.similarity)) + 1
         filled = np.bincount(owner, minlength=len(sizes))
         rank = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
@@ -112,49 +117,64 @@ class SegmentIndex:
     def _segment_key(band: int, segment: np.ndarray) -> np.ndarray:
         return mix((segment + np.uint64(1)) * STEP + np.uint64(band))
 
-    def is_popular(self, entries: np.ndarray) -> np.ndarray:
-        if not len(self.popular):
-            return np.zeros(len(entries), bool)
-        return self.popular[np.minimum(np.searchsorted(self.popular, entries), len(self.popular) - 1)] == entries
+    def cost(self, entries: np.ndarray) -> np.ndarray:
+        """About how many sets have each entry, in the same way for everyone who asks."""
+        return self.counts[(entries % np.uint64(COUNTERS)).astype(np.int64)]
 
 
-def _index(docs: DataFrame, similarity: float, popular: np.ndarray, every: bool = False) -> DataFrame:
-    """(entry, salt, size, id) for each index entry of each document.
+def _index(docs: DataFrame, similarity: float, counts: np.ndarray) -> DataFrame:
+    """(entry, salt, size, id) for each index entry of each document; ``id`` is a hash of its set.
 
     ``salt`` spreads the rows of popular entries; it is 0 for all others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(SegmentIndex(similarity, popular))
+    shared = docs.sparkSession.sparkContext.broadcast(SegmentIndex(similarity, counts))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
-                hashes, bounds = distinct_shingles(rows.column(1))
-                entries, owners = shared.value.entries(hashes, bounds, every)
-                salt = np.where(shared.value.is_popular(entries), mix(hashes[bounds[owners]] + owners.astype(np.uint64)) % SALTS + 1, 0)
+                hashes, bounds = distinct_shingles(rows.column(0))
+                sets = set_hashes(hashes, bounds)
+                entries, owners = shared.value.entries(hashes, bounds)
+                popular = shared.value.cost(entries) > shared.value.limit
+                salt = np.where(popular, mix(sets[owners]) % SALTS + np.uint64(1), np.uint64(0))
                 yield pa.record_batch(
                     [pa.array(entries.view(np.int64)), pa.array(salt.astype(np.int32)),
-                     pa.array(np.diff(bounds)[owners].astype(np.int32)), rows.column(0).take(pa.array(owners))],
+                     pa.array(np.diff(bounds)[owners].astype(np.int32)), pa.array(sets[owners].view(np.int64))],
                     names=["entry", "salt", "size", "id"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(emit, f"entry long, salt int, size int, id {kind}")
+    return docs.select("text").mapInArrow(emit, "entry long, salt int, size int, id long")
 
 
-def popular_entries(docs: DataFrame, similarity: float) -> np.ndarray:
-    """Sorted entries that at least three of a bounded sample of documents share, most shared ones first to stay.
+def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each whole set, whose members are sorted."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + STEP))])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
-    They only decide which entries are taken last; which documents link does not depend on them.
-    """
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counted = _index(sample, similarity, np.zeros(0, np.uint64), every=True).groupBy("entry").count()
-    rows = counted.where("count > 2").orderBy(F.desc("count"), "entry").limit(POPULAR_ENTRIES).select("entry").toArrow()
-    return np.sort(rows["entry"].to_numpy().view(np.uint64))
+
+def count_entries(docs: DataFrame, similarity: float) -> np.ndarray:
+    """How often the segment subsets of all documents fall on each of COUNTERS counters."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, counts = SegmentIndex(similarity, np.zeros(COUNTERS, np.int64)), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                entries, _ = index.entries(*distinct_shingles(batch.column(0).slice(start, ROWS_AT_ONCE)), every=True)
+                counts += np.bincount((entries % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+    found = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def profile_documents(docs: DataFrame) -> DataFrame:
-    """(id, size, profile) for each row: its number of distinct shingles, in all and in each range of hash values."""
+    """(id, size, whole, profile) for each row.
+
+    That is its number of distinct shingles, a hash of all of them, and how many fall into each range of hash values.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,10 +185,11 @@ def profile_documents(docs: DataFrame) -> DataFrame:
                 place = text * RANGES + (hashes % np.uint64(RANGES)).astype(np.int64)
                 counts = np.bincount(place, minlength=rows.num_rows * RANGES).clip(max=255).astype(np.uint8)
                 yield pa.record_batch(
-                    [rows.column(0), pa.array(np.diff(bounds).astype(np.int32)),
-                     pa.array([c.tobytes() for c in counts.reshape(-1, RANGES)], pa.binary())], names=["id", "size", "profile"])
+                    [rows.column(0), pa.array(np.diff(bounds).astype(np.int32)), pa.array(set_hashes(hashes, bounds).view(np.int64)),
+                     pa.array([c.tobytes() for c in counts.reshape(-1, RANGES)], pa.binary())], names=["id", "size", "whole", "profile"])
 
-    return docs.select("id", "text").mapInArrow(count, f"id {docs.schema['id'].dataType.simpleString()}, size int, profile binary")
+    return docs.select("id", "text").mapInArrow(
+        count, f"id {docs.schema['id'].dataType.simpleString()}, size int, whole long, profile binary")
 
 
 def possible_links(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
@@ -221,24 +242,47 @@ def link_documents(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_
 
     Documents link when their sets of five-word shingles have a Jaccard similarity of at least
     ``similarity``; A-Z is lower-cased, and a text of fewer words is one shingle. Texts that are
-    NULL or have no words link with nothing, nor do rows without id. Rows that repeat an id are
-    one document, which has the links of each of them.
+    NULL or have no words link with nothing, nor do rows without id. Rows that repeat an id all get
+    the smallest component of any of them.
     """
+    docs, profiles = _profiled(docs, id_col, text_col)
+    return _linked(docs, profiles, similarity)
+
+
+def _profiled(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _linked(docs, profile_documents(docs).checkpoint(), similarity)
+    return docs, profile_documents(docs).checkpoint()
 
 
 def _linked(docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.where("id is not null and text is not null")
-    index = _index(docs, similarity, popular_entries(docs, similarity))
+    profiles = profiles.where("id is not null and size > 0")
+    sets = profiles.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.max("size").alias("size"),
+                                         F.max("profile").alias("profile")).checkpoint()
+    index = _index(docs, similarity, count_entries(docs, similarity)).distinct()
     order = Window.partitionBy("entry", "salt").orderBy("id")
     shared = index.select("entry", "salt", "id", "size", F.first("id").over(order).alias("first"),
                           F.first("size").over(order).alias("first_size"), F.lead("id").over(order).alias("next"))
-    with stored(shared.where("salt > 0 or id != first or next != id").drop("next")) as members:
+    with stored(shared.where("salt > 0 or id != first or next is not null").drop("next")) as members:
         release_shuffles(spark)
-        return connect_members(members, docs, profiles, similarity)
+        known = sets.withColumnRenamed("whole", "id").join(members.select("id").distinct(), "id")
+        texts = docs.join(known.select(F.col("id").alias("whole"), F.col("first").alias("id")), "id").select(F.col("whole").alias("id"), "text")
+        with stored(texts.dropDuplicates(["id"])) as texts:
+            release_shuffles(spark)
+            parts = connect_members(members, texts, known.select("id", "size", "profile"), similarity)
+    return _documents_of(profiles, sets, parts)
+
+
+def _documents_of(profiles: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of documents, from the components of their sets."""
+    linked = sets.join(parts.withColumnRenamed("node", "whole"), "whole", "left").where("n > 1 or component is not null")
+    linked = linked.select("whole", "first", F.coalesce("component", "whole").alias("component"))
+    lowest = linked.groupBy("component").agg(F.min("first").alias("low"))
+    known = linked.join(bounded_broadcast(lowest), "component").select("whole", "low")
+    return profiles.select("id", "whole").join(bounded_broadcast(known), "whole").groupBy(F.col("id").alias("node")).agg(
+        F.min("low").alias("component"))
 
 
 def connect_members(members: DataFrame, docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
@@ -312,9 +356,7 @@ def jaccard_classes(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc
 
     See ``link_documents`` for what links; a document without links is its own component.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = profile_documents(docs).checkpoint()
+    docs, profiles = _profiled(docs, id_col, text_col)
     parts = _linked(docs, profiles, similarity).withColumnRenamed("node", "id")
     return profiles.join(parts, "id", "left").select(
         F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
