@@ -12,7 +12,7 @@ import functools
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,7 +27,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 CHUNK_PATTERN = r"\s*\S+(?:(?:\s{2,}|[^\S \n])\S*)*|\s+"
 NO_MERGE = np.iinfo(np.int32).max
 SCAN_LIMIT = 256
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 700_000
 ROWS_AT_ONCE = 256
 WORDS_AT_ONCE = 4096
 
@@ -58,6 +58,10 @@ class BytePairCodec:
         self.merged = np.array([vocab[left + right] for left, right in pairs], np.int32)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes |= {i: token.encode() for token, i in self.added.items()}
+        tokens = [self.token_bytes.get(i, b"") for i in range(max(self.token_bytes) + 1)]
+        self.all_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.byte_counts = np.array([len(t) for t in tokens], np.int64)
+        self.byte_starts = np.cumsum(self.byte_counts) - self.byte_counts
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = regex.compile("|".join(map(regex.escape, longest_first))) if self.added else None
         self.words = regex.compile(WORD_PATTERN).findall
@@ -81,8 +85,12 @@ class BytePairCodec:
                 row = []
         return ids
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of one document's token ids, gathered from the bytes of all tokens."""
+        counts = self.byte_counts[ids]
+        ends = np.cumsum(counts)
+        places = np.repeat(self.byte_starts[ids] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+        return self.all_bytes[places].tobytes().decode("utf-8", errors="replace")
 
     def _encode_plain(self, texts: list[str]) -> list[list[int]]:
         chunks = [self.chunks(t) for t in texts]
@@ -203,7 +211,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=offsets[-1])
                 yield pa.record_batch([rows.column(0), pa.ListArray.from_arrays(offsets, flat),
-                                       pa.array([codec.decode(i) for i in ids], pa.string())],
+                                       pa.array([codec.decode(flat[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())],
                                       names=["id", "token_ids", "decoded"])
 
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -39,6 +39,8 @@ SALTS = np.uint64(64)
 PAIRS_PER_ROW = 4
 #: Ranges of hash values in which the shingles of a document are counted, up to 255 in each.
 RANGES = 256
+#: Most profiles that are sent to every task, about 50 MB; more of them are brought to their pairs by a shuffle.
+SENT_PROFILES = 200_000
 
 
 def distinct_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +207,7 @@ def possible_links(pairs: DataFrame, profiles: DataFrame, similarity: float) ->
 
     first = profiles.select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("profile").alias("left"))
     second = profiles.select(F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("profile").alias("right"))
+    first, second = (bounded_broadcast(side, SENT_PROFILES) for side in (first, second))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", "left", "right", (F.col("a_size") + F.col("b_size")).alias("sizes"))
     return both.mapInArrow(compare, pairs.select("a", "b").schema).distinct()
 
@@ -271,7 +274,7 @@ def _linked(docs: DataFrame, profiles: DataFrame, similarity: float) -> DataFram
         texts = docs.join(known.select(F.col("id").alias("whole"), F.col("first").alias("id")), "id").select(F.col("whole").alias("id"), "text")
         with stored(texts.dropDuplicates(["id"])) as texts:
             release_shuffles(spark)
-            parts = connect_members(members, texts, known.select("id", "size", "profile"), similarity)
+            parts = connect_members(members, texts, known.select("id", "size", "profile").checkpoint(), similarity)
     return _documents_of(profiles, sets, parts)
 
 

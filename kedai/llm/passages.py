@@ -2,8 +2,8 @@
 
 Two kinds of passages are compared: the paragraphs of a text, which are its lines, and chunks of a
 fixed length that start at places which the words around them choose, so a passage is cut alike
-wherever it is copied to, also in the middle of a line or across several. Passages collide when
-they share a MinHash value of any band. All colliding passages that differ are compared exactly
+wherever it is copied to, also in the middle of a line or across several. Paragraphs collide when
+they share all MinHash values of any band, chunks when they are equal. All colliding passages that differ are compared exactly
 unless links to others connect them already, linked ones are clustered, and each cluster stays in
 its first document only. Chunks then grow word by word for as long as the documents agree.
 """
@@ -23,15 +23,15 @@ from kedai.llm.jaccard_join import connect_members, profile_documents
 from kedai.llm.words import STEP, Words, mix, shingles, split_words
 from kedai.session import ensure_checkpoint_dir
 
-#: Words of a chunk and of the shortest paragraph that is compared.
+#: Words of a chunk, and of the shortest paragraph that is compared.
 CHUNK_WORDS = 20
+PARAGRAPH_WORDS = 10
 #: Starts among which one is always chosen, so a run of REACH words holds a whole chunk.
 STARTS = 32
 REACH = STARTS + CHUNK_WORDS - 1
-#: One value per band: paragraphs as similar as 0.8 collide in one of four bands with 99.8 %, chunks
-#: in one of two with 96 %, equal ones always.
-PARAGRAPH_BANDS = 4
-CHUNK_BANDS = 2
+#: Paragraphs as similar as 0.8 collide in one of the bands with 99.7 %, those only 0.2 alike with 6 %.
+BANDS = 8
+VALUES_PER_BAND = 3
 SHINGLE_WORDS = 5
 ROWS_AT_ONCE = 512
 SAMPLED_DOCUMENTS = 2_000
@@ -71,11 +71,11 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     line = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
     first = np.union1d(np.flatnonzero(np.diff(line)) + 1, words.bounds[words.bounds < n])
     lengths = np.diff(np.append(first, n))
-    return first[lengths >= CHUNK_WORDS], lengths[lengths >= CHUNK_WORDS]
+    return first[lengths >= PARAGRAPH_WORDS], lengths[lengths >= PARAGRAPH_WORDS]
 
 
 def hash_passages(words: Words, starts: np.ndarray, lengths: np.ndarray, bands: int = 0) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A hash of all words of each passage, and its MinHash value in each band."""
+    """A hash of all words of each passage, and one of its MinHash values in each band."""
     if not len(starts):
         return np.zeros(0, np.uint64), [np.zeros(0, np.uint64)] * bands
     text = np.searchsorted(words.bounds, starts, "right") - 1
@@ -85,7 +85,14 @@ def hash_passages(words: Words, starts: np.ndarray, lengths: np.ndarray, bands:
     place = np.arange(counts.sum()) - np.repeat(offsets, counts)
     parts = place + np.repeat(starts - words.bounds[text] + bounds[text], counts)
     whole = mix(np.add.reduceat(mix(hashes[parts] + place.astype(np.uint64) * STEP), offsets))
-    return whole, [np.minimum.reduceat(mix(hashes + np.uint64(band + 1))[parts], offsets) for band in range(bands)]
+    values = []
+    for band in range(bands):
+        value = np.full(len(starts), band, np.uint64)
+        for k in range(VALUES_PER_BAND):
+            salted = mix(hashes + np.uint64(band * VALUES_PER_BAND + k + 1))
+            value = mix(value * STEP + np.minimum.reduceat(salted[parts], offsets))
+        values.append(value)
+    return whole, values
 
 
 def _passage_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
@@ -104,13 +111,14 @@ def _passage_rows(docs: DataFrame, popular: list[int]) -> DataFrame:
                 lines, lengths = paragraphs(words)
                 starts = chunk_starts(words)
                 chunk = np.repeat([False, True], [len(lines), len(starts)])
+                line_hashes, values = hash_passages(words, lines, lengths, BANDS)
+                chunk_hashes, _ = hash_passages(words, starts, np.full(len(starts), CHUNK_WORDS))
+                whole = np.concatenate([line_hashes, chunk_hashes])
+                values = np.concatenate([*values, mix(chunk_hashes)]).view(np.int64)
+                of = np.concatenate([np.tile(np.arange(len(lines)), BANDS), np.arange(len(lines), len(whole))])
+                lengths = np.concatenate([lengths, np.full(len(starts), CHUNK_WORDS)])
                 starts = np.concatenate([lines, starts])
-                lengths = np.concatenate([lengths, np.full(len(starts) - len(lines), CHUNK_WORDS)])
                 text = np.searchsorted(words.bounds, starts, "right") - 1
-                whole, values = hash_passages(words, starts, lengths, PARAGRAPH_BANDS)
-                banded = [np.flatnonzero(~chunk | (band < CHUNK_BANDS)) for band in range(PARAGRAPH_BANDS)]
-                values = np.concatenate([mix(v[of] + chunk[of]) for v, of in zip(values, banded)]).view(np.int64)
-                of = np.concatenate(banded)
                 salt = np.where(np.isin(values, known), mix(whole + starts.astype(np.uint64))[of] % SALTS + 1, 0)
                 start = (starts - words.bounds[text])[of]
                 yield pa.record_batch(
@@ -230,7 +238,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
 
     Both list spans of words, from ``start`` (0-based) to before ``end``, that are also found in
     another document. ``removed`` leaves out what stays: the copy in the document with the smallest
-    id. Found are lines of 20 words or more that are equal or nearly so, and every passage of 51
+    id. Found are lines of 10 words or more that are equal or nearly so, and every passage of 51
     words or more that repeats exactly, wherever it starts, from its first word to its last; shorter
     ones inside lines are found if they hold a chunk. NULL, empty and shorter texts, rows without id
     and repeats within one document give no row. Rows that repeat an id need not have the same text;
@@ -292,12 +300,14 @@ def cut_passages(texts: pa.Array, removed: list[list[int]]) -> pa.Array:
 def remove_repeats(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all its rows and columns, and texts without the passages found removable."""
     flat = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
-    found = repeated_paragraphs(docs, similarity, id_col, text_col).select(F.col(id_col).alias("_id"), flat.alias("_removed"))
+    found = repeated_paragraphs(docs, similarity, id_col, text_col).select(F.col(id_col).alias("id"), flat.alias("removed"))
 
     @F.pandas_udf("string")
     def cut(texts, removed):
         return cut_passages(pa.array(texts, pa.string()), list(removed)).to_pandas()
 
-    joined = docs.join(found.where(F.size("_removed") > 0), F.col(id_col) == F.col("_id"), "left")
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.coalesce("_removed", F.array().cast("array<int>"))))
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    row = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"))
+    joined = row.join(found.where(F.size("removed") > 0), F.col("row")[id_col] == F.col("id"), "left")
+    text = F.col("row")[text_col]
+    text = F.when(F.col("removed").isNull(), text).otherwise(cut(text, F.coalesce("removed", F.array().cast("array<int>"))))
+    return joined.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

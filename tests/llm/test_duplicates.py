@@ -100,3 +100,10 @@ def test_leaks_need_most_of_an_item(spark, docs_of, prose, kept, found):
     docs = docs_of((1, f"{prose(3000, 2)} {' '.join(item[:kept]).upper()} {prose(50, 3)}"), (2, None), (3, "too short"))
     assert [(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()] == [(1, 7)] * found
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_short_repeated_lines_are_cut_whatever_other_columns_are_called(docs_of, prose):
+    docs = docs_of((1, f"{prose(30, 1)}\n{prose(19, 9)}"), (2, f"{prose(19, 9)}\n{prose(30, 2)}")).withColumnsRenamed({"hash": "_id", "words": "removed"})
+    after = {r.doc_id: (r.text.split(), r["_id"], r.removed) for r in remove_repeats(docs).collect()}
+    assert after == {1: (prose(30, 1).split() + prose(19, 9).split(), "x", "y"), 2: (prose(30, 2).split(), "x", "y")}
+    assert remove_repeats(docs.limit(0)).count() == 0
