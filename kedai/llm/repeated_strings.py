@@ -227,11 +227,13 @@ def _repeated_stretches(docs: DataFrame) -> DataFrame:
         around = _texts_around(docs, open_starts, _splitters(open_starts, ranges)).repartition("range").sortWithinPartitions("range", "lead")
         with stored(around.mapInArrow(_compare_ranges, "id long, first int, last int, window binary")) as compared:
             release_shuffles(spark)
-            rest = compared.where("window is not null")
+            # A document can repeat a window very often; its places travel together.
+            places = F.collect_set(F.struct("first", "last")).alias("places")
+            rest = compared.where("window is not null").groupBy("window", "id").agg(places)
             smallest = rest.groupBy("window").agg(F.min("id").alias("smallest"))
             return (found.where("repeated").select("id", "first", (F.col("first") + F.col("count") - 1).alias("last"))
                     .union(compared.where("window is null").drop("window"))
-                    .union(rest.join(smallest, "window").where("id > smallest").select("id", "first", "last"))
+                    .union(rest.join(smallest, "window").where("id > smallest").select("id", F.inline("places")))
                     .groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("stretches")).checkpoint())
 
 
