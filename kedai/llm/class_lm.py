@@ -1,10 +1,11 @@
 """Brown class-based bigram language model: scores texts by the log-probability of their words.
 
-Exchange clustering moves each unit to the class that makes the corpus most probable. A word's
+Exchange clustering moves each word to the class that makes the corpus most probable. A word's
 probability is that of its class after the previous class, times the word's share of its class.
-Frequent words are units of their own; the others, of which there is no end, move together with
-the words that end alike. Counts of all words stay in a table; only counts of words above a fixed
-share of the corpus, whose number is bounded by that share, are broadcast.
+The most frequent words, and groups of all others that end alike, are exchanged one by one first.
+From their classes on, every word that occurs ``LEAST_COUNT`` times or more is exchanged by itself,
+all of them at once in each round, by a table of the classes that stand beside it. Rarer words stay
+with their ending. Counts of all words stay in a table; of classes, at most ``LISTED_WORDS`` are broadcast.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from kedai.session import ensure_checkpoint_dir
 
 CLASSES = 48
 ENDINGS = 512
-#: Least share of all tokens for a word to be a unit of its own, so there are at most 2000.
+#: Least share of all tokens for a word to be exchanged among the first, so there are at most 2000.
 UNIT_SHARE = 1 / 2000
-#: Least share for a word's count to be broadcast, so there are at most a million.
-LISTED_SHARE = 1e-6
+#: Words from this count on have a class of their own, the most frequent four million if there are more.
+LEAST_COUNT = 5
+LISTED_WORDS = 4_000_000
 ROUNDS = 10
+WORD_ROUNDS = 2
 SMOOTHING = 0.5
 ROWS_AT_ONCE = 2048
 
@@ -145,16 +148,128 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = RO
     return of
 
 
+@dataclass
+class Lexicon:
+    """Hashes of the listed words in order, their counts and classes, and the classes of endings."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+    ending_classes: np.ndarray
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every word in the list, and whether it is there."""
+        if not len(self.words):
+            return np.zeros(len(words.hashes), np.int64), np.zeros(len(words.hashes), bool)
+        at = np.minimum(np.searchsorted(self.words, words.hashes), len(self.words) - 1)
+        return at, self.words[at] == words.hashes
+
+    def classes_of(self, words: Words, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Class of every token: each text's words, then its end."""
+        classes = self.ending_classes[endings(words)]
+        classes[known] = self.classes[at[known]]
+        return with_ends(words, classes, CLASSES - 1)
+
+
+def list_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes in order, counts and endings of the words that get a class of their own."""
+    level = F.floor(F.log2("n") * 8)
+    total, least = 0, None
+    for r in sorted(counts.where(F.col("n") >= LEAST_COUNT).groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > LISTED_WORDS:
+            break
+        least = r.level
+    listed = counts.where((F.col("n") >= LEAST_COUNT) & (level >= F.lit(least))).toArrow()
+    words, number, ending = (listed[c].to_numpy() for c in ("word", "n", "ending"))
+    order = np.argsort(words.view(np.uint64))
+    return words[order].view(np.uint64), number[order], ending[order]
+
+
+def count_class_pairs(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often each class follows each other one, as a square matrix."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES**2, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                words = split_words(batch.column(0).slice(start, ROWS_AT_ONCE))
+                classes = shared.value.classes_of(words, *shared.value.find(words))
+                total += np.bincount(np.roll(classes, 1) * CLASSES + classes, minlength=CLASSES**2)
+        yield pa.record_batch([pa.array(np.arange(CLASSES**2)), pa.array(total)], names=["pair", "n"])
+
+    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    matrix = np.zeros(CLASSES**2)
+    matrix[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return matrix.reshape(CLASSES, CLASSES)
+
+
+def count_neighbours(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """(word, beside, n): how often each class stands beside a listed word, given by its place in the list.
+
+    ``beside`` is the class after the word, or the class before it plus ``CLASSES``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                words = split_words(batch.column(0).slice(start, ROWS_AT_ONCE))
+                at, known = shared.value.find(words)
+                classes = shared.value.classes_of(words, at, known)
+                token = (np.arange(len(at)) + np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)))[known]
+                place = at[known] * (2 * CLASSES)
+                keys, n = np.unique(np.concatenate([place + classes[token + 1], place + CLASSES + classes[token - 1]]), return_counts=True)
+                yield pa.record_batch([pa.array((keys // (2 * CLASSES)).astype(np.int32)), pa.array((keys % (2 * CLASSES)).astype(np.int32)),
+                                       pa.array(n)], names=["word", "beside", "n"])
+
+    return texts.mapInArrow(count, "word int, beside int, n long").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+
+
+def best_classes(after: np.ndarray, before: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class in which each word's neighbours are most probable, by the counts of all other words.
+
+    ``after`` and ``before`` have a row per word and a column per class; ``old`` is the words' present class.
+    """
+    gains = np.zeros((len(old), CLASSES))
+    for beside, pairs in ((after, between), (before, between.T)):
+        gains += beside @ np.log(pairs + SMOOTHING).T - beside.sum(1, keepdims=True) * np.log(pairs.sum(1) + SMOOTHING * CLASSES)
+        others = np.maximum(pairs[old] - beside, 0) + SMOOTHING
+        every = np.arange(len(old))
+        gains[every, old] += (beside * (np.log(others) - np.log(others.sum(1, keepdims=True)))).sum(1)
+        gains[every, old] -= (beside * (np.log(pairs[old] + SMOOTHING) - np.log(pairs.sum(1) + SMOOTHING * CLASSES)[old][:, None])).sum(1)
+    return np.argmax(gains[:, :-1], axis=1)
+
+
+def exchange_words(texts: DataFrame, lexicon: Lexicon, between: np.ndarray) -> np.ndarray:
+    """The listed words' classes after each has moved to its best one, all at the same time."""
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon.classes, between))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, pairs = shared.value
+        for batch in batches:
+            word, parts = batch.column(0).to_numpy(), batch.column(1)
+            beside, n = (parts.flatten().field(k).to_numpy() for k in range(2))
+            counts = np.zeros((len(word), 2 * CLASSES))
+            counts[np.repeat(np.arange(len(word)), parts.value_lengths().to_numpy()), beside] = n
+            best = best_classes(counts[:, :CLASSES], counts[:, CLASSES:], classes[word], pairs)
+            yield pa.record_batch([batch.column(0), pa.array(best.astype(np.int32))], names=["word", "class"])
+
+    table = count_neighbours(texts, lexicon).groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("parts"))
+    moved = table.mapInArrow(choose, "word int, class int").toArrow()
+    classes = lexicon.classes.copy()
+    classes[moved["word"].to_numpy()] = moved["class"].to_numpy()
+    return classes
+
+
 @dataclass
 class ClassModel:
     """What tasks need to score a text, but for the counts of words that are not listed."""
 
-    units: WordUnits
-    classes: np.ndarray
+    lexicon: Lexicon
     steps: np.ndarray
     totals: np.ndarray
-    listed: np.ndarray
-    listed_counts: np.ndarray
     n_texts: int
     n_tokens: int
     base_total: float
@@ -167,26 +282,26 @@ def fit_class_model(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     n_texts = texts.count()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     n_tokens, n_distinct = size.n + n_texts, size.distinct + bool(n_texts)
-    listed = counts.where(F.col("n") >= max(1.0, LISTED_SHARE * n_tokens)).toArrow()
-    words, number, ending = (listed[c].to_numpy() for c in ("word", "n", "ending"))
-    order = np.argsort(words.view(np.uint64))
-    words, number, ending = words[order].view(np.uint64), number[order], ending[order]
+    words, number, ending = list_words(counts)
     often = number >= UNIT_SHARE * n_tokens
-    units = WordUnits(words[often])
-    pairs = count_unit_pairs(texts, units)
-    classes = exchange_classes(pairs)
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ pairs @ member + SMOOTHING
+    pairs = count_unit_pairs(texts, WordUnits(words[often]))
+    unit_classes = exchange_classes(pairs)
+    member = np.eye(CLASSES)[unit_classes]
+    between = member.T @ pairs @ member
+    lexicon = Lexicon(words, number, unit_classes[ending], unit_classes[:ENDINGS])
+    lexicon.classes[often] = unit_classes[ENDINGS:-1]
+    for _ in range(WORD_ROUNDS if len(words) else 0):
+        lexicon.classes = exchange_words(texts, lexicon, between)
+        between = count_class_pairs(texts, lexicon)
+    between += SMOOTHING
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toArrow()
-    mass = np.full(units.count, SMOOTHING)
-    mass[:ENDINGS] *= 2
-    mass[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy() + SMOOTHING * (by_ending["distinct"].to_numpy() + 1)
-    np.subtract.at(mass, ending[often], number[often] + SMOOTHING)
-    mass[ENDINGS:-1] += number[often]
-    mass[-1] += n_texts
-    model = ClassModel(units, classes, np.log10(between / between.sum(1, keepdims=True)), np.log10(np.bincount(classes, mass, CLASSES) + 1e-9),
-                       words, number, n_texts, n_tokens, n_tokens + SMOOTHING * (n_distinct + 1))
-    return model, counts.select("word", "n")
+    rare = np.full(ENDINGS, 2 * SMOOTHING)
+    rare[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy() + SMOOTHING * (by_ending["distinct"].to_numpy() + 1)
+    np.subtract.at(rare, ending, number + SMOOTHING)
+    mass = np.bincount(lexicon.ending_classes, rare, CLASSES) + np.bincount(lexicon.classes, number + SMOOTHING, CLASSES)
+    mass[-1] += n_texts + SMOOTHING
+    return ClassModel(lexicon, np.log10(between / between.sum(1, keepdims=True)), np.log10(mass + 1e-9), n_texts, n_tokens,
+                      n_tokens + SMOOTHING * (n_distinct + 1)), counts.select("word", "n")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,10 +323,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
                 words = split_words(rows.column(1))
-                classes = m.classes[m.units.of(words)]
-                at = np.minimum(np.searchsorted(m.listed, words.hashes), max(len(m.listed) - 1, 0))
-                known = m.listed[at] == words.hashes if len(m.listed) else np.zeros(len(at), bool)
-                logs = np.where(known, np.log10(m.listed_counts[at] + SMOOTHING), 0.0) if len(m.listed) else np.zeros(len(at))
+                at, known = m.lexicon.find(words)
+                classes = m.lexicon.classes_of(words, at, known)
+                logs = np.zeros(len(at))
+                logs[known] = np.log10(m.lexicon.counts[at[known]] + SMOOTHING)
                 logs = with_ends(words, logs, np.log10(m.n_texts + SMOOTHING))
                 bounds = (words.bounds + np.arange(len(words.bounds)))[:-1]
                 steps = np.add.reduceat(m.steps[np.roll(classes, 1), classes] - m.totals[classes], bounds)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kedai.llm import queries
-from kedai.llm.class_lm import score_texts
+from kedai.llm.class_lm import CLASSES, best_classes, fit_class_model, score_texts
 from kedai.llm.toxicity import score_toxicity, train_classifier
 from tests.oracle import data_dir
 
@@ -33,6 +33,29 @@ def test_chances_of_different_texts_stay_below_one(docs_of):
     assert 10 ** scores[10] + sum(10 ** scores[i] for i in (11, 12, 13)) < 1
 
 
+def test_every_word_of_five_or_more_has_its_own_class(spark):
+    """Made-up texts in which nouns follow articles; equal endings must not decide their classes."""
+    texts = [(f"the n{i}ox saw a v{i}ox",) for i in range(30) for _ in range(5)] + [("once here",)]
+    model, counts = fit_class_model(spark.createDataFrame(texts, "text string"))
+    assert len(model.lexicon.words) == counts.where("n >= 5").count() == 63
+    assert np.isclose((10 ** model.steps).sum(1), 1).all() and (model.lexicon.classes < CLASSES - 1).all()
+
+
+def test_a_word_moves_to_the_class_its_neighbours_expect():
+    between = np.zeros((CLASSES, CLASSES))
+    between[0, 1] = between[2, 3] = 100
+    after, before = np.zeros((2, CLASSES)), np.zeros((2, CLASSES))
+    after[0, 3], before[1, 0] = 5, 5
+    assert best_classes(after, before, np.array([7, 7]), between).tolist() == [2, 1]
+
+
+def test_rows_of_one_id_are_scored_together(docs_of):
+    rows = docs_of((1, "a b"), (1, "a b"), (2, "a b"))
+    scores = {r.doc_id: r for r in score_texts(rows, F.lit(True)).collect()}
+    assert len(scores) == 2 and math.isclose(scores[1].score, 2 * scores[2].score) and scores[1].n_tokens == 6
+    assert score_texts(rows.limit(0), F.lit(True)).count() == 0
+
+
 def test_class_model_of_nothing(docs_of):
     rows = score_texts(docs_of((1, None), (2, "a b")), F.lit(False)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known) for r in rows} == {(1, 1, 0), (2, 3, 0)}
