@@ -4,11 +4,14 @@ Arriving lines are buffered durably per micro-batch (a rerun of a batch
 overwrites its own buffer folder). A load day is complete once a later day's line
 has arrived; complete days are staged in order by the same job as batch staging,
 whose commit log records them, so a restart never stages a day twice. After every
-commit the daily mart rows of the affected sale days are recomputed.
+commit the daily mart rows of the affected sale days are recomputed. The mart's own log
+records the load days it covers, so a restart after a stop between the two catches up.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -37,18 +40,17 @@ def daily_mart_table(spark: SparkSession, root: str) -> StagingTable:
 
 
 def refresh_daily_mart(mart: StagingTable, staged: DataFrame, menu: DataFrame, promos: DataFrame,
-                       changed: DataFrame) -> None:
+                       changed: DataFrame, load_days: list[str]) -> None:
     """Recompute the daily rows of every sale day a staging commit can have changed.
 
     A changed (order, item) can move its kept line between dates, so the affected
     days are all dates staged for those keys; every key with a line on an
-    affected day is repriced, and only those days are rewritten.
+    affected day is repriced, and only those days are rewritten. The commit records
+    ``load_days``, also if they changed nothing.
     """
     keys = changed.select("order_id", "menu_id").distinct()
     days = staged.join(keys, ["order_id", "menu_id"], "left_semi").select("sales_date").distinct()
     day_list = [r[0] for r in days.collect()]
-    if not day_list:
-        return
     days = mart.spark.createDataFrame([(d,) for d in day_list], "sales_date date")
     touched_keys = staged.join(F.broadcast(days), "sales_date", "left_semi").select("order_id", "menu_id").distinct()
     lines = staged.join(touched_keys, ["order_id", "menu_id"], "left_semi")
@@ -59,7 +61,20 @@ def refresh_daily_mart(mart: StagingTable, staged: DataFrame, menu: DataFrame, p
     def replace_days(target, batch, _max_id):
         return target.join(F.broadcast(days), "sales_date", "left_anti").unionByName(batch)
 
-    mart.commit_merge(fresh, replace_days, id_col=None, touched=months)
+    mart.commit_merge(fresh, replace_days, batches=load_days, id_col=None, touched=months)
+
+
+def catch_up_mart(spark: SparkSession, buffer_dir: str, db: StagingDatabase, mart: StagingTable,
+                  menu: DataFrame, promos: DataFrame) -> None:
+    """Refresh the mart for every load day that is staged but that no mart commit covers."""
+    missing = sorted(set(db.orders.committed_batches()) - set(mart.committed_batches()))
+    if not missing:
+        return
+    before = (dt.date.fromisoformat(missing[0]) - dt.timedelta(days=1)).isoformat()
+    arrived = _pending_arrivals(spark, buffer_dir, before)
+    days = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in missing], "landed_date date")
+    changed = arrived.join(F.broadcast(days), "landed_date", "left_semi")
+    refresh_daily_mart(mart, db.orders.current(), menu, promos, changed, missing)
 
 
 def _pending_arrivals(spark: SparkSession, buffer_dir: str, last: str | None) -> DataFrame | None:
@@ -86,7 +101,12 @@ def _pending_arrivals(spark: SparkSession, buffer_dir: str, last: str | None) ->
 def stage_complete_days(spark: SparkSession, buffer_dir: str, db: StagingDatabase, mart: StagingTable | None,
                         menu: DataFrame | None, promos: DataFrame | None, include_last: bool,
                         days_per_commit: int) -> None:
-    """Stage buffered days not yet committed: those before the newest day, or all at the end."""
+    """Stage buffered days not yet committed: those before the newest day, or all at the end.
+
+    The mart first catches up with days staged before a stop, then follows each commit.
+    """
+    if mart is not None:
+        catch_up_mart(spark, buffer_dir, db, mart, menu, promos)
     done = db.orders.committed_batches()
     last = max(done) if done else None
     buf = _pending_arrivals(spark, buffer_dir, last)
@@ -100,9 +120,9 @@ def stage_complete_days(spark: SparkSession, buffer_dir: str, db: StagingDatabas
             return
         buf = buf.filter(F.col("landed_date") < F.lit(newest))
 
-    def after_commit(cleaned: DataFrame) -> None:
+    def after_commit(_cleaned: DataFrame) -> None:
         if mart is not None:
-            refresh_daily_mart(mart, db.orders.current(), menu, promos, cleaned)
+            catch_up_mart(spark, buffer_dir, db, mart, menu, promos)
 
     stage_order_days(spark, buf.drop("landed_date"), db.orders, days_per_commit, on_commit=after_commit)
 
