@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -197,7 +197,10 @@ def _open_sides(found: DataFrame) -> DataFrame:
 
 
 def _words_beyond(docs: DataFrame, sides: DataFrame) -> DataFrame:
-    """(run, id, start) for up to REACH words beyond each side; ``run`` is a hash of the cluster and all words up to this one."""
+    """(run, id, side, length) for up to REACH words beyond each side; ``run`` is a hash of the cluster and these ``length`` words.
+
+    ``side`` is twice its first word, plus one if it goes on to the right.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,17 +212,35 @@ def _words_beyond(docs: DataFrame, sides: DataFrame) -> DataFrame:
                 cluster, edge, step = (parts.flatten().field(k).to_numpy() for k in range(3))
                 run = mix(cluster.view(np.uint64) + step.astype(np.uint64))
                 at = edge + words.bounds[text]
-                for _ in range(REACH):
+                side = (2 * edge.astype(np.int64) + (step > 0))
+                for length in range(1, REACH + 1):
                     inside = (at >= words.bounds[text]) & (at < words.bounds[text + 1])
-                    text, at, step, run = text[inside], at[inside], step[inside], run[inside]
+                    text, at, step, run, side = text[inside], at[inside], step[inside], run[inside], side[inside]
                     run = mix(run * STEP + words.hashes[at])
                     yield pa.record_batch([pa.array(run.view(np.int64)), rows.column(0).take(pa.array(text)),
-                                           pa.array((at - words.bounds[text]).astype(np.int32))], names=["run", "id", "start"])
+                                           pa.array(side), pa.array(np.full(len(at), length, np.int32))], names=["run", "id", "side", "length"])
                     at = at + step
 
     per_doc = sides.groupBy("id").agg(F.collect_list(F.struct("cluster", "edge", "step")).alias("sides"))
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.join(per_doc, "id").select("id", "text", "sides").mapInArrow(emit, f"run long, id {kind}, start int")
+    return docs.join(per_doc, "id").select("id", "text", "sides").mapInArrow(emit, f"run long, id {kind}, side long, length int")
+
+
+def _grown_spans(beyond: DataFrame) -> DataFrame:
+    """(id, span, gone) per side: the words that another document has too, and those that an earlier one has.
+
+    A document that shares some words beyond a side shares all up to them, so the longest run tells both.
+    """
+    runs = beyond.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper != last")
+    grown = beyond.join(runs, "run").groupBy("id", "side").agg(
+        F.max("length").alias("shared"), F.max(F.when(F.col("id") != F.col("keeper"), F.col("length"))).alias("later"))
+    first, right = F.shiftright("side", 1), F.col("side") % 2 != 0
+
+    def span(length: str) -> Column:
+        start = F.when(right, first).otherwise(first - F.col(length) + 1)
+        return F.when(F.col(length).isNotNull(), F.struct(start.cast("int").alias("start"), (start + F.col(length)).cast("int").alias("end")))
+
+    return grown.select("id", span("shared").alias("span"), span("later").alias("gone"))
 
 
 def merge_spans(spans: list[dict]) -> list[dict]:
@@ -261,8 +282,6 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     release_shuffles(spark)
     beyond = _words_beyond(docs, _open_sides(found)).checkpoint()
     release_shuffles(spark)
-    runs = beyond.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper != last")
-    grown = beyond.join(runs, "run").select("id", "start", (F.col("start") + 1).alias("end"), "keeper")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,8 +290,9 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
 
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     span, kind = F.struct("start", "end"), docs.schema["id"].dataType.simpleString()
-    return found.select("id", "start", "end", "keeper").union(grown).groupBy("id").agg(
-        F.collect_set(span).alias("repeated"), F.collect_set(F.when(F.col("id") != F.col("keeper"), span)).alias("removed")
+    matched = found.select("id", span.alias("span"), F.when(F.col("id") != F.col("keeper"), span).alias("gone"))
+    return matched.union(_grown_spans(beyond)).groupBy("id").agg(
+        F.collect_set("span").alias("repeated"), F.collect_set("gone").alias("removed")
     ).mapInArrow(merge, f"`{id_col}` {kind}, " + ", ".join(f"{c} array<struct<start: int, end: int>>" for c in ("repeated", "removed")))
 
 
