@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from kedai.llm.components import release_shuffles
 from kedai.llm.jaccard_join import connect_members, profile_documents
 from kedai.llm.words import STEP, Words, mix, shingles, split_words
-from kedai.session import ensure_checkpoint_dir
+from kedai.session import ensure_checkpoint_dir, new_job_dir
 
 #: Words of a chunk, and of the shortest paragraph that is compared.
 CHUNK_WORDS = 20
@@ -254,6 +254,12 @@ def merge_spans(spans: list[dict]) -> list[dict]:
     return merged
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, read from compressed files; a checkpoint of these many would take several times the disk."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document that has a repeated passage: id, ``repeated`` and ``removed``.
 
@@ -271,7 +277,8 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     group = Window.partitionBy("value", "salt")
     rows = _passage_rows(docs, _popular_values(docs)).select(
         "*", *(F.min(c).over(group).alias(name) for c, name in (("whole", "first"), ("id", "low"))), F.max("id").over(group).alias("high"))
-    colliding = rows.where("salt > 0 or low != high").drop("low", "high").checkpoint()
+    folder = new_job_dir(spark, "passages")
+    colliding = _stored(rows.where("salt > 0 or low != high").drop("low", "high"), f"{folder}/colliding")
     release_shuffles(spark)
     parts = _similar_passages(docs, colliding, similarity)
 
@@ -280,7 +287,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     clusters = placed.groupBy("cluster").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
     found = placed.join(clusters.where("keeper != last"), "cluster").drop("last").checkpoint()
     release_shuffles(spark)
-    beyond = _words_beyond(docs, _open_sides(found)).checkpoint()
+    beyond = _stored(_words_beyond(docs, _open_sides(found)), f"{folder}/beyond")
     release_shuffles(spark)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
