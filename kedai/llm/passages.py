@@ -29,6 +29,8 @@ PARAGRAPH_WORDS = 10
 #: Starts among which one is always chosen, so a run of REACH words holds a whole chunk.
 STARTS = 32
 REACH = STARTS + CHUNK_WORDS - 1
+#: Words between the places where texts beyond a chunk are compared first.
+LEVEL = 8
 #: Paragraphs as similar as 0.8 collide in one of the bands with 99.7 %, those only 0.2 alike with 6 %.
 BANDS = 8
 VALUES_PER_BAND = 3
@@ -196,10 +198,11 @@ def _open_sides(found: DataFrame) -> DataFrame:
     return sides.drop("open").join(sides.where("open").select("cluster", "step").distinct(), ["cluster", "step"], "left_semi")
 
 
-def _words_beyond(docs: DataFrame, sides: DataFrame) -> DataFrame:
-    """(run, id, side, length) for up to REACH words beyond each side; ``run`` is a hash of the cluster and these ``length`` words.
+def _words_beyond(docs: DataFrame, sides: DataFrame, step_length: int) -> DataFrame:
+    """(run, id, side, length) for the words beyond each side; ``run`` is a hash of the cluster and these ``length`` words.
 
-    ``side`` is twice its first word, plus one if it goes on to the right.
+    Of the lengths over the side's ``low``, up to its ``high``, come the multiples of ``step_length``
+    and the last one that the text has. ``side`` is twice its first word, plus one if it goes on to the right.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,31 +212,50 @@ def _words_beyond(docs: DataFrame, sides: DataFrame) -> DataFrame:
                 words = split_words(rows.column(1))
                 parts = rows.column(2)
                 text = np.repeat(np.arange(rows.num_rows), parts.value_lengths().to_numpy())
-                cluster, edge, step = (parts.flatten().field(k).to_numpy() for k in range(3))
+                cluster, edge, step, low, high = (parts.flatten().field(k).to_numpy() for k in range(5))
                 run = mix(cluster.view(np.uint64) + step.astype(np.uint64))
                 at = edge + words.bounds[text]
                 side = (2 * edge.astype(np.int64) + (step > 0))
+                left = np.where(step > 0, words.bounds[text + 1] - at, at - words.bounds[text] + 1)
+                high = np.minimum(high, left)
                 for length in range(1, REACH + 1):
-                    inside = (at >= words.bounds[text]) & (at < words.bounds[text + 1])
-                    text, at, step, run, side = text[inside], at[inside], step[inside], run[inside], side[inside]
+                    on = high >= length
+                    text, at, step, run, side, low, high = (x[on] for x in (text, at, step, run, side, low, high))
                     run = mix(run * STEP + words.hashes[at])
-                    yield pa.record_batch([pa.array(run.view(np.int64)), rows.column(0).take(pa.array(text)),
-                                           pa.array(side), pa.array(np.full(len(at), length, np.int32))], names=["run", "id", "side", "length"])
                     at = at + step
+                    told = low < length if length % step_length == 0 else (low < length) & (high == length)
+                    if told.any():
+                        yield pa.record_batch([pa.array(run[told].view(np.int64)), rows.column(0).take(pa.array(text[told])), pa.array(side[told]),
+                                               pa.array(np.full(told.sum(), length, np.int32))], names=["run", "id", "side", "length"])
 
-    per_doc = sides.groupBy("id").agg(F.collect_list(F.struct("cluster", "edge", "step")).alias("sides"))
+    per_doc = sides.groupBy("id").agg(F.collect_list(F.struct("cluster", "edge", "step", "low", "high")).alias("sides"))
     kind = docs.schema["id"].dataType.simpleString()
     return docs.join(per_doc, "id").select("id", "text", "sides").mapInArrow(emit, f"run long, id {kind}, side long, length int")
 
 
-def _grown_spans(beyond: DataFrame) -> DataFrame:
+def _shared_lengths(beyond: DataFrame) -> DataFrame:
+    """(id, side, shared, later): the most words that another document has too, and that an earlier one has."""
+    runs = beyond.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper != last")
+    return beyond.join(runs, "run").groupBy("id", "side").agg(
+        F.max("length").alias("shared"), F.max(F.when(F.col("id") != F.col("keeper"), F.col("length"))).alias("later"))
+
+
+def _grown_spans(docs: DataFrame, sides: DataFrame, folder: str) -> DataFrame:
     """(id, span, gone) per side: the words that another document has too, and those that an earlier one has.
 
-    A document that shares some words beyond a side shares all up to them, so the longest run tells both.
+    A document that shares some words beyond a side shares all up to them, so the longest run tells
+    both. Runs are compared every LEVEL words first. Word by word, a document is then compared only
+    from where no earlier one agrees to where no other does: up to there, the earlier one speaks for both.
     """
-    runs = beyond.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper != last")
-    grown = beyond.join(runs, "run").groupBy("id", "side").agg(
-        F.max("length").alias("shared"), F.max(F.when(F.col("id") != F.col("keeper"), F.col("length"))).alias("later"))
+    whole = sides.select("*", F.lit(0).alias("low"), F.lit(REACH).alias("high"))
+    coarse = _shared_lengths(_stored(_words_beyond(docs, whole, LEVEL), f"{folder}/levels")).checkpoint()
+    release_shuffles(docs.sparkSession)
+    side = (2 * F.col("edge") + (F.col("step") > 0).cast("int")).cast("long")
+    open_ends = sides.withColumn("side", side).join(coarse, ["id", "side"], "left").select(
+        "id", "cluster", "edge", "step", F.coalesce("later", F.lit(0)).alias("low"),
+        F.least(F.coalesce("shared", F.lit(0)) + LEVEL, F.lit(REACH)).alias("high")).where("low < high")
+    fine = _shared_lengths(_stored(_words_beyond(docs, open_ends, 1), f"{folder}/words"))
+    grown = coarse.union(fine).groupBy("id", "side").agg(F.max("shared").alias("shared"), F.max("later").alias("later"))
     first, right = F.shiftright("side", 1), F.col("side") % 2 != 0
 
     def span(length: str) -> Column:
@@ -287,7 +309,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     clusters = placed.groupBy("cluster").agg(F.min("id").alias("keeper"), F.max("id").alias("last"))
     found = placed.join(clusters.where("keeper != last"), "cluster").drop("last").checkpoint()
     release_shuffles(spark)
-    beyond = _stored(_words_beyond(docs, _open_sides(found)), f"{folder}/beyond")
+    grown = _grown_spans(docs, _open_sides(found), folder)
     release_shuffles(spark)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,7 +320,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, id_col: str =
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     span, kind = F.struct("start", "end"), docs.schema["id"].dataType.simpleString()
     matched = found.select("id", span.alias("span"), F.when(F.col("id") != F.col("keeper"), span).alias("gone"))
-    return matched.union(_grown_spans(beyond)).groupBy("id").agg(
+    return matched.union(grown).groupBy("id").agg(
         F.collect_set("span").alias("repeated"), F.collect_set("gone").alias("removed")
     ).mapInArrow(merge, f"`{id_col}` {kind}, " + ", ".join(f"{c} array<struct<start: int, end: int>>" for c in ("repeated", "removed")))
 
