@@ -1,9 +1,9 @@
 """Median imputation.
 
 The fill value is the upper median: non-missing values sorted ascending, the element
-at 0-based position floor(n/2) (1, 2, 3, 4 gives 3). It is an exact, partially
-aggregated ``percentile_disc`` whose state grows with the number of distinct values;
-``approx_median_fills`` bounds memory for columns with very many distinct values.
+at 0-based position floor(n/2) (1, 2, 3, 4 gives 3). It is found from the count of each
+distinct value, by narrowing the range of values that holds this position, so no task
+and no list on the driver grows with the column.
 """
 
 from __future__ import annotations
@@ -13,6 +13,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from kedai.operators.ordered import with_range_bucket
+from kedai.session import ensure_checkpoint_dir
+
+#: Distinct values that are brought to the driver to pick the median from.
+LISTED_VALUES = 10_000
+
 
 def _present(df: DataFrame, c: str) -> Column:
     """The column with NaN turned into NULL, so NaN counts as missing."""
@@ -22,21 +28,38 @@ def _present(df: DataFrame, c: str) -> Column:
     return col
 
 
-def upper_median(df: DataFrame, c: str) -> Column:
-    """Aggregate expression: the upper median of ``c``'s non-missing values."""
-    # percentile_disc(0.5) over descending values is sorted element floor(n/2).
-    name = c.replace("`", "``")
-    col = f"`{name}`"
-    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-        col = f"nanvl({col}, CAST(NULL AS DOUBLE))"
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col} DESC)")
+def upper_median(df: DataFrame, c: str, listed: int = LISTED_VALUES):
+    """The upper median of ``c``'s non-missing values, or None if there are none.
+
+    At most ``listed`` distinct values are looked at one by one. While there are more, they are cut
+    into ranges, and the range that holds the median's position is cut again.
+    """
+    counts = df.select(_present(df, c).alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    found, position = counts.limit(listed + 1).collect(), None
+    if len(found) > listed:
+        ensure_checkpoint_dir(df.sparkSession)
+        counts = counts.checkpoint()
+        position = counts.agg(F.sum("n")).first()[0] // 2
+    while len(found) > listed:
+        ranged = with_range_bucket(counts, "value")
+        for part in ranged.groupBy("_b").agg(F.sum("n").alias("n")).orderBy("_b").collect():
+            if position < part.n:
+                break
+            position -= part.n
+        counts = ranged.where(F.col("_b") == part["_b"]).drop("_b").checkpoint()
+        found = counts.limit(listed + 1).collect()
+    if position is None:
+        position = sum(r.n for r in found) // 2
+    for value, n in sorted(found):
+        if position < n:
+            return value
+        position -= n
+    return None
 
 
 def median_fills(df: DataFrame, cols: Sequence[str]) -> Column:
-    """A one-row scalar subquery: struct of each column's upper median, in its own type."""
-    stats = df.agg(F.struct(*[
-        upper_median(df, c).cast(df.schema[c].dataType).alias(c) for c in cols]).alias("m"))
-    return stats.scalar()
+    """Struct of each column's upper median, in its own type."""
+    return F.struct(*[F.lit(upper_median(df, c)).cast(df.schema[c].dataType).alias(c) for c in cols])
 
 
 def approx_median_fills(df: DataFrame, cols: Sequence[str], accuracy: int = 100000) -> Column:

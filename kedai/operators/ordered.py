@@ -1,15 +1,17 @@
 """Whole-table ordered computations split into range buckets.
 
 A window with no partition key runs in one task. These operators instead cut the
-order column into equal-width ranges, do the ordered work inside each range in
+order column into ranges of about equal size, do the ordered work inside each range in
 parallel, and stitch ranges together with a tiny per-range table (carries or
 offsets) that is broadcast back. The per-range table has one row per bucket.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 LEAST_BUCKETS = 64
@@ -20,26 +22,29 @@ def _bucket_number(df: DataFrame, buckets: int | None) -> int:
     return buckets or max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _bucket_column(df: DataFrame, order_col: str, buckets: int | None) -> Column:
-    """Range bucket 0 .. buckets-1 of ``order_col`` over equal-width ranges between
-    its minimum and maximum (taken by scalar subqueries, evaluated once)."""
+def with_range_bucket(df: DataFrame, order_col: str, buckets: int | None = None) -> DataFrame:
+    """``df`` with its range of ``order_col`` as ``_b``: 0 for the lowest values and NULL, then upwards.
+
+    Ranges are cut at approximate quantiles, found in one pass, so all hold about as many rows
+    however the values are spread. Equal values share a range.
+    """
     buckets = _bucket_number(df, buckets)
-    if buckets <= 1:
-        return F.lit(0)
-    bounds = df.agg(F.min(order_col).cast("double").alias("lo"),
-                    F.max(order_col).cast("double").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = (hi - lo + 1.0) / buckets
-    b = F.floor((F.col(order_col).cast("double") - lo) / width).cast("int")
-    return F.least(F.greatest(F.coalesce(b, F.lit(0)), F.lit(0)), F.lit(buckets - 1))
+    value = F.col(order_col).cast("double")
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(value, shares, 20 * buckets)).first()[0] if shares else None
+    cuts = sorted({c for c in cuts or [] if math.isfinite(c)})
+    if not cuts:
+        return df.withColumn("_b", F.lit(0))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_v", outputCol="_r", handleInvalid="keep")
+    ranged = ranges.transform(df.withColumn("_v", value))
+    return ranged.withColumn("_b", F.when(F.col("_v").isNull(), 0).otherwise(F.col("_r").cast("int"))).drop("_v", "_r")
 
 
 def fill_forward_global(df: DataFrame, order_col: str, value: str,
                         buckets: int | None = None) -> DataFrame:
     """Fill a NULL ``value`` from the nearest earlier non-NULL row of the whole table
     by ``order_col``. Leading NULLs stay NULL."""
-    b = df.withColumn("_b", _bucket_column(df, order_col, buckets))
+    b = with_range_bucket(df, order_col, buckets)
     w = (Window.partitionBy("_b").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inside = b.withColumn("_in", F.last(F.col(value), ignorenulls=True).over(w))
@@ -60,8 +65,7 @@ def global_row_index(df: DataFrame, order_cols: Sequence[str], index_col: str =
     The first order column is cut into ranges; the count of each range gives its
     offset, so positions are exact and contiguous without a single-task sort.
     """
-    first = order_cols[0]
-    b = df.withColumn("_b", _bucket_column(df, first, buckets))
+    b = with_range_bucket(df, order_cols[0], buckets)
     counts = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(
