@@ -109,3 +109,28 @@ def price_change_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every price change did to the item's units and profit per day."""
     menu = staging.staged_menu(cleaning.clean_menu_isolate(tables.menu_prices(spark, tables_dir)))
     return price_responses(cleaning.clean_orders_isolate(tables.order_lines(spark, tables_dir)), menu)
+
+
+def pairs_in_baskets(lines: DataFrame) -> DataFrame:
+    """How often two items share an order, against how often they would by chance.
+
+    A basket is an order's set of items. Equal baskets are counted first, so pairs are built once for
+    each different one. ``lift`` over 1 means more often than chance.
+    """
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("menu_id")).alias("items"))
+    baskets = baskets.groupBy("items").agg(F.count("*").alias("n"))
+    total = baskets.agg(F.sum("n").alias("n")).scalar()
+    single = baskets.select(F.explode("items").alias("item"), "n").groupBy("item").agg(F.sum("n").alias("n"))
+    pairs = baskets.where(F.size("items") > 1).select("items", "n", F.posexplode("items").alias("at", "item_a"))
+    pairs = pairs.select("item_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("item_b"), "n")
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_orders"))
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_orders_{side}")), f"item_{side}")
+    n, a, b = (F.col(c).cast("double") for c in ("n_orders", "n_orders_a", "n_orders_b"))
+    return pairs.select("item_a", "item_b", "n_orders", "n_orders_a", "n_orders_b", (n / a).alias("confidence_a_b"),
+                        (n / b).alias("confidence_b_a"), (n * total / (a * b)).alias("lift"))
+
+
+def item_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that are ordered together, with how much more often than by chance."""
+    return pairs_in_baskets(cleaning.clean_orders_isolate(tables.order_lines(spark, tables_dir)))

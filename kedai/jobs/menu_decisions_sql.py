@@ -59,3 +59,14 @@ SELECT m.menu_id, m.effective_date, p.price AS prev_price, m.price, b.days AS pr
 FROM menu m JOIN menu p ON p.menu_id = m.menu_id AND p.effective_date = m.before AND p.price <> m.price
 JOIN rates a ON a.menu_id = m.menu_id AND a.effective_date = m.effective_date
 JOIN rates b ON b.menu_id = m.menu_id AND b.effective_date = m.before"""
+
+ITEM_PAIR_AFFINITY_SQL = "WITH " + ",".join([TYPED_ORDER_LINES_CTE, _clean_orders_cte("lines", "ol")]) + """,
+basket AS (SELECT DISTINCT order_id, menu_id FROM lines),
+item AS (SELECT menu_id, count(*) AS n FROM basket GROUP BY menu_id),
+pair AS (
+  SELECT a.menu_id AS item_a, b.menu_id AS item_b, count(*) AS n
+  FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.menu_id < b.menu_id GROUP BY ALL
+)
+SELECT item_a, item_b, pair.n AS n_orders, a.n AS n_orders_a, b.n AS n_orders_b, pair.n / a.n AS confidence_a_b, pair.n / b.n AS confidence_b_a,
+  pair.n * (SELECT count(DISTINCT order_id) FROM basket) / (a.n * b.n) AS lift
+FROM pair JOIN item a ON a.menu_id = item_a JOIN item b ON b.menu_id = item_b"""

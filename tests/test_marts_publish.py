@@ -45,3 +45,26 @@ def test_refresh_rejects_bad_parameters(spark):
         marts.sales_mart_refresh(spark, "/nonexistent-folder", None, dt.date(2024, 1, 1))
     with pytest.raises(ValueError):
         marts.sales_mart_refresh(spark, "/nonexistent-folder", "isolate", "2024-01-01")
+
+
+def test_policy_impact_compares_both_runs(spark, odd_dir):
+    found = marts.missing_policy_impact(spark, odd_dir)
+    isolated = found.where("isolate_quantity is not null").select("sales_date", "isolate_gross_revenue", "isolate_net_revenue", "isolate_quantity")
+    sql = f"SELECT sales_date, gross_revenue_daily AS isolate_gross_revenue, total_price_afdisc AS isolate_net_revenue, total_quantity AS isolate_quantity FROM ({sales_sql.SALES_MART_REFRESH_SQL})"
+    assert_same(isolated, sql, odd_dir)
+    filled = {r.sales_date: (r.gross_revenue_daily, r.total_quantity) for r in marts.sales_mart_refresh(spark, odd_dir, "fill").collect()}
+    rows = found.collect()
+    assert filled == {r.sales_date: (r.fill_gross_revenue, r.fill_quantity) for r in rows if r.sales_date in filled}
+    assert all(r.quantity_change == (r.fill_quantity or 0) - (r.isolate_quantity or 0) for r in rows)
+
+
+def test_marts_are_released_only_if_their_tests_pass(spark, small_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS gate")
+    found = marts.marts_release_gate(spark, small_dir, database="gate").collect()
+    failed = {(r.relation_name, r.test_name) for r in found if not r.passed}
+    assert len(found) == 5 and ("daily_sales_transaction", "unique") in failed and not any(r.released for r in found)
+    assert spark.sql("SHOW VIEWS IN gate").isEmpty()
+    assert all(r.released for r in marts.marts_release_gate(spark, small_dir, failed, database="gate").collect())
+    before = spark.table("gate.daily_sales_trend").inputFiles()
+    marts.marts_release_gate(spark, small_dir, database="gate")
+    assert spark.table("gate.daily_sales_trend").inputFiles() == before and spark.sql("SHOW VIEWS IN gate").count() == len(marts.MART_VIEWS)

@@ -12,7 +12,8 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("job, sql", [
     (menu_decisions.menu_engineering_classes, menu_decisions_sql.MENU_ENGINEERING_CLASSES_SQL),
     (menu_decisions.revenue_change_drivers, menu_decisions_sql.REVENUE_CHANGE_DRIVERS_SQL),
-    (menu_decisions.price_change_response, menu_decisions_sql.PRICE_CHANGE_RESPONSE_SQL)])
+    (menu_decisions.price_change_response, menu_decisions_sql.PRICE_CHANGE_RESPONSE_SQL),
+    (menu_decisions.item_pair_affinity, menu_decisions_sql.ITEM_PAIR_AFFINITY_SQL)])
 def test_menu_reports_match_sql(spark, small_dir, odd_dir, job, sql):
     assert assert_same(job(spark, small_dir), sql, small_dir) > 0
     assert_same(job(spark, odd_dir), sql, odd_dir)
