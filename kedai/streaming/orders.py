@@ -50,7 +50,8 @@ def quarantine_orders(spark: SparkSession, landing_dir: str, quarantine_dir: str
                       max_files_per_trigger: int | None = None) -> None:
     """Route arriving incomplete or negative lines to a quarantine partitioned by load day."""
     flagged = quarantine_flags(order_stream(spark, landing_dir, max_files_per_trigger))
-    q = (flagged.withColumn("landed_date", utc_day(F.col("landed_at"))).writeStream.format("parquet")
+    # Flagged lines are few: a load day's go into one file, however many tasks read the batch.
+    q = (flagged.withColumn("landed_date", utc_day(F.col("landed_at"))).repartition("landed_date").writeStream.format("parquet")
          .partitionBy("landed_date").option("checkpointLocation", checkpoint_dir).outputMode("append")
          .trigger(availableNow=True).start(quarantine_dir))
     run_to_end(q)
