@@ -52,9 +52,9 @@ def cleaning_row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     One lazy plan: a union of one count per step, so shared prefixes of the
     step chain can reuse their shuffles.
     """
+    lines = tables.order_lines(spark, tables_dir)
     plans = [
-        ("order", tables.order_lines(spark, tables_dir).select(*cleaning.ORDER_OUT),
-         cleaning.order_steps_isolate()),
+        ("order", lines.select(*cleaning.ORDER_OUT), cleaning.order_steps_isolate(lines.count())),
         ("menu", tables.menu_prices(spark, tables_dir).select(*cleaning.MENU_OUT),
          cleaning.menu_steps_isolate()),
         ("promotion", tables.promotions(spark, tables_dir).select(*cleaning.PROMO_OUT),

@@ -9,7 +9,25 @@ from __future__ import annotations
 from functools import reduce
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+
+#: Most rows that ``partition_by`` gives one task. Sorts and aggregations hold about 1 kB for each.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Tasks that ``n_rows`` rows are spread over: one per core, and more for large tables."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+
+
+def partition_by(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Hash-partition ``df``, which has about ``n_rows`` rows, so that a task's share stays the same as the table grows.
+
+    Without a number, Spark merges partitions by their compressed size, which says little about
+    the memory that narrow rows take when they are sorted and aggregated.
+    """
+    return df.repartition(tasks_for(df.sparkSession, n_rows), key)
 
 
 def any_of(conds: Iterable[Column]) -> Column:

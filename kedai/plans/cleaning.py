@@ -22,25 +22,25 @@ MENU_OUT = ["line_no"] + S.MENU_COLUMNS
 PROMO_OUT = ["line_no"] + S.PROMOTION_COLUMNS
 
 
-def order_steps_isolate() -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
-    """Default order cleaning as named steps, each applied to the previous result."""
+def order_steps_isolate(n_lines: int) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
+    """Default order cleaning of ``n_lines`` lines as named steps, each applied to the previous result."""
     return [
         ("dedup", lambda d: rows.keep_last(d, S.ORDER_DEDUP_KEY, SEQ)),
         ("missing_measures", lambda d: rows.drop_nulls(d, ["quantity", "sales_date"])),
         ("missing_keys", lambda d: rows.drop_nulls(d, ["order_id", "menu_id"])),
         ("negatives", lambda d: rows.drop_negatives(d, S.ORDER_NUMERIC)),
-        ("align_dates", lambda d: rows.align_to_first(by_order(d), "order_id", SEQ, "sales_date")),
+        ("align_dates", lambda d: rows.align_to_first(by_order(d, n_lines), "order_id", SEQ, "sales_date")),
     ]
 
 
-def by_order(d: DataFrame) -> DataFrame:
-    """Hash-partition deduplicated lines by order.
+def by_order(d: DataFrame, n_lines: int) -> DataFrame:
+    """Hash-partition deduplicated lines by order, into tasks of a bounded share of ``n_lines`` lines.
 
     After dedup an order holds at most one row per item, so no order can be hot;
     every later per-order or per-line step (date alignment, staging keys, the
     latest version per line) then reuses this partitioning instead of shuffling.
     """
-    return d.repartition("order_id")
+    return rows.partition_by(d, "order_id", n_lines)
 
 
 def menu_steps_isolate(by: Sequence[str] = ()) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
@@ -68,7 +68,7 @@ def run_steps(df: DataFrame, steps) -> DataFrame:
 
 def clean_orders_isolate(lines: DataFrame) -> DataFrame:
     """Typed order lines -> cleaned lines (line_no, order_id, menu_id, quantity, sales_date)."""
-    return run_steps(lines.select(*ORDER_OUT), order_steps_isolate())
+    return run_steps(lines.select(*ORDER_OUT), order_steps_isolate(lines.count()))
 
 
 def clean_menu_isolate(menu: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,17 +81,20 @@ def clean_promotions(promotions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return run_steps(promotions.select(*by, *PROMO_OUT), promotion_steps(by))
 
 
-def clean_orders_isolate_by(lines: DataFrame, batch_col: str) -> DataFrame:
+def clean_orders_isolate_by(lines: DataFrame, batch_col: str, n_lines: int | None = None) -> DataFrame:
     """Default order cleaning applied to each ``batch_col`` value on its own rows only.
 
     Equivalent to cleaning every batch separately, done in one pass: the batch
-    column joins the dedup key and the date-alignment group.
+    column joins the dedup key and the date-alignment group. ``n_lines`` is about how
+    many lines there are; they are counted without it.
     """
+    if n_lines is None:
+        n_lines = lines.count()
     d = lines.select(*ORDER_OUT, batch_col)
     d = rows.keep_last(d, S.ORDER_DEDUP_KEY + [batch_col], SEQ)
     d = rows.drop_nulls(d, ["quantity", "sales_date"])
     d = rows.drop_nulls(d, ["order_id", "menu_id"])
-    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC))
+    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC), n_lines)
     w = Window.partitionBy("order_id", batch_col)
     return d.withColumn("sales_date", F.min_by("sales_date", SEQ).over(w))
 
@@ -104,7 +107,7 @@ def clean_orders_fill(lines: DataFrame) -> DataFrame:
     d = rows.fill_forward_in_group(d, "order_id", SEQ, "sales_date")
     d = rows.drop_nulls(d, ["sales_date"])
     d = rows.drop_nulls(d, ["order_id", "menu_id"])
-    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC))
+    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC), lines.count())
     return rows.align_to_first(d, "order_id", SEQ, "sales_date")
 
 
