@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kedai.functions.dates import utc_day
 from kedai.operators.joins import bounded_broadcast, expand_days
+from kedai.operators.rows import partition_by
 from kedai.plans import cleaning, pricing, staging
 from kedai.sources import tables
 
@@ -21,11 +22,13 @@ def restated_sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
     lines names: each order is cleaned once for every such day, with the lines known by then, and
     once with all of them.
     """
-    known = lines.where("order_id is not null")
+    # Lines of an order with one date, as most are, have two states.
+    n_states = 2 * lines.count()
+    known = partition_by(lines.where("order_id is not null"), "order_id", n_states)
     days = F.collect_set("sales_date").over(Window.partitionBy("order_id"))
     states = known.withColumn("_days", days).withColumn("_day", F.explode(F.concat("_days", F.array(F.lit(None).cast("date")))))
     states = states.where(F.col("_day").isNull() | (F.datediff(utc_day(F.col("landed_at")), F.col("_day")) < FIRST_REPORT_DAYS))
-    cleaned = cleaning.clean_orders_isolate_by(states, "_day").where("_day is null or _day = sales_date")
+    cleaned = cleaning.clean_orders_isolate_by(states, "_day", n_states).where("_day is null or _day = sales_date")
     priced = pricing.attach_versions(cleaned, menu, ("_day",))
 
     def measures(prefix, of):

@@ -54,3 +54,11 @@ def test_uplift_compares_equal_weekdays_and_counts_days_without_sales(spark):
     ranges = spark.createDataFrame([(dt.date(2021, 5, a), dt.date(2021, 5, b)) for a, b in [(10, 11), (11, 11), (14, 12)]], "start_date date, end_date date")
     found = {r.menu_id: tuple(r)[1:] for r in comparisons.uplift_per_item(lines, ranges).collect()}
     assert found == {3: (2, 7.0, 1.5, 7 / 1.5), 4: (0, None, None, None), 5: (2, 0.0, 0.5, 0.0)}
+
+
+def test_restated_orders_are_in_partitions_of_bounded_size(spark, small_dir, monkeypatch):
+    spread = []
+    monkeypatch.setattr(comparisons, "partition_by", lambda df, key, n: spread.append((key, n)) or df)
+    comparisons.daily_sales_restatement(spark, small_dir)
+    n_lines = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
+    assert spread == [("order_id", 2 * n_lines)]
