@@ -22,12 +22,13 @@ def read_csv_in_order(spark: SparkSession, paths: Sequence[str], schema: StructT
         raise ValueError("file names must be unique to keep their order")
     order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
     raw = (spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(list(paths))
-           .select("*", order[F.col("_metadata.file_name")].alias("_file"),
+           .select("*", F.col("_metadata.file_name").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mono")))
     splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    splits = splits.withColumn("_place", order[F.col("_file")]).where("_place is not null")
     splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        Window.orderBy("_place", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = raw.join(F.broadcast(splits.select("_file", "_block", "_off", "_first")), ["_file", "_block"])
     seq = (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast("bigint")
     return out.select(seq.alias(seq_col), *schema.fieldNames())
