@@ -1,3 +1,5 @@
+import datetime as dt
+import decimal
 import os
 import sys
 import tempfile
@@ -28,3 +30,17 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def sales_dir(spark):
+    """Small sales tables: 3000 lines that land over twelve days, three to an order."""
+    from kedai import schemas as S
+    folder, first = tempfile.mkdtemp(prefix="kedai-sales-"), dt.datetime(2023, 1, 1, 12, tzinfo=dt.timezone.utc)
+    lines = [(i, first + dt.timedelta(days=i // 250), i // 3, i % 3, 1 + i % 5, f"2022/12/{1 + i // 300}") for i in range(3000)]
+    menu = [(i, i, "brand", f"item {i}", 1000 + i, 500, dt.date(2022, 1, 1)) for i in range(3)]
+    promotions = [(0, 1, dt.date(2022, 12, 3), dt.date(2022, 12, 4), decimal.Decimal("0.100"), 50)]
+    for name, rows, schema in (("order_lines", lines, S.RAW_ORDER_LINES), ("menu_prices", menu, S.MENU_PRICES),
+                               ("promotions", promotions, S.PROMOTIONS)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -56,9 +56,8 @@ def test_uplift_compares_equal_weekdays_and_counts_days_without_sales(spark):
     assert found == {3: (2, 7.0, 1.5, 7 / 1.5), 4: (0, None, None, None), 5: (2, 0.0, 0.5, 0.0)}
 
 
-def test_restated_orders_are_in_partitions_of_bounded_size(spark, small_dir, monkeypatch):
+def test_restated_orders_are_in_partitions_of_bounded_size(spark, menu, monkeypatch):
     spread = []
     monkeypatch.setattr(comparisons, "partition_by", lambda df, key, n: spread.append((key, n)) or df)
-    comparisons.daily_sales_restatement(spark, small_dir)
-    n_lines = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
-    assert spread == [("order_id", 2 * n_lines)]
+    found = restated(spark, menu, (day(4, 6), 1, 3, 2, day(3)), (day(4, 6), 2, 4, 1, day(3)))
+    assert found == {3: (2, 2, 3, 3, 120, 120, 0)} and spread == [("order_id", 4)]

@@ -25,7 +25,7 @@ def test_cleaned_lines_are_in_partitions_of_bounded_size(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_spreads_order_lines(spark, small_dir, monkeypatch, job):
+def test_job_spreads_order_lines(spark, sales_dir, monkeypatch, job):
     spread = []
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 500)
     partition_by = rows.partition_by
@@ -35,7 +35,5 @@ def test_job_spreads_order_lines(spark, small_dir, monkeypatch, job):
         return partition_by(df, key, n_rows)
 
     monkeypatch.setattr(rows, "partition_by", noted)
-    job(spark, small_dir)
-    n_lines = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
-    assert n_lines > 2000
-    assert spread and set(spread) == {("order_id", -(-n_lines // 500))}
+    job(spark, sales_dir)
+    assert set(spread) == {("order_id", 6)}
