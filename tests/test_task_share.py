@@ -4,12 +4,13 @@ import datetime as dt
 
 import pytest
 
-from kedai.jobs import sales
+from kedai.jobs import marts, sales
 from kedai.operators import rows
 from kedai.plans import cleaning
 
 JOBS = [
     sales.daily_sales_transaction,
+    marts.publish_marts,
 ]
 
 
