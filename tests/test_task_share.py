@@ -11,6 +11,7 @@ from kedai.plans import cleaning
 JOBS = [
     sales.daily_sales_transaction,
     marts.publish_marts,
+    marts.read_transaction_mart,
 ]
 
 
