@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from kedai.jobs import marts, sales
+from kedai.jobs import marts, menu_decisions, sales
 from kedai.operators import rows
 from kedai.plans import cleaning
 
@@ -12,6 +12,7 @@ JOBS = [
     sales.daily_sales_transaction,
     marts.publish_marts,
     marts.read_transaction_mart,
+    menu_decisions.menu_engineering_classes,
 ]
 
 
