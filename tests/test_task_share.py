@@ -13,6 +13,7 @@ JOBS = [
     marts.publish_marts,
     marts.read_transaction_mart,
     menu_decisions.menu_engineering_classes,
+    menu_decisions.revenue_change_drivers,
 ]
 
 
