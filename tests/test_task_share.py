@@ -14,6 +14,7 @@ JOBS = [
     marts.read_transaction_mart,
     menu_decisions.menu_engineering_classes,
     menu_decisions.revenue_change_drivers,
+    sales.top_items_per_month,
 ]
 
 
