@@ -15,6 +15,7 @@ JOBS = [
     menu_decisions.menu_engineering_classes,
     menu_decisions.revenue_change_drivers,
     sales.top_items_per_month,
+    sales.menu_item_sales,
 ]
 
 
