@@ -16,6 +16,7 @@ JOBS = [
     menu_decisions.revenue_change_drivers,
     sales.top_items_per_month,
     sales.menu_item_sales,
+    sales.brand_monthly_margin,
 ]
 
 
