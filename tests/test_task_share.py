@@ -17,6 +17,7 @@ JOBS = [
     sales.top_items_per_month,
     sales.menu_item_sales,
     sales.brand_monthly_margin,
+    sales.daily_sales_trend,
 ]
 
 
