@@ -18,6 +18,7 @@ JOBS = [
     sales.menu_item_sales,
     sales.brand_monthly_margin,
     sales.daily_sales_trend,
+    sales.month_to_date_sales,
 ]
 
 
