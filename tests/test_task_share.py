@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from kedai.jobs import marts, menu_decisions, sales
+from kedai.jobs import lookups, marts, menu_decisions, sales
 from kedai.operators import rows
 from kedai.plans import cleaning
 
@@ -19,6 +19,7 @@ JOBS = [
     sales.brand_monthly_margin,
     sales.daily_sales_trend,
     sales.month_to_date_sales,
+    lookups.promotion_effectiveness,
 ]
 
 
