@@ -20,6 +20,7 @@ JOBS = [
     sales.daily_sales_trend,
     sales.month_to_date_sales,
     lookups.promotion_effectiveness,
+    sales.running_month_to_date,
 ]
 
 
