@@ -21,6 +21,7 @@ JOBS = [
     sales.month_to_date_sales,
     lookups.promotion_effectiveness,
     sales.running_month_to_date,
+    sales.weekly_brand_sales,
 ]
 
 
