@@ -22,6 +22,7 @@ JOBS = [
     lookups.promotion_effectiveness,
     sales.running_month_to_date,
     sales.weekly_brand_sales,
+    sales.weekly_sales_trend,
 ]
 
 
