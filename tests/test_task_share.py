@@ -23,6 +23,7 @@ JOBS = [
     sales.running_month_to_date,
     sales.weekly_brand_sales,
     sales.weekly_sales_trend,
+    sales.weekly_sales_trend_by_year,
 ]
 
 
