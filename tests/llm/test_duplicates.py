@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from kedai.llm.components import connected_components
 from kedai.llm.decontaminate import find_leaks
-from kedai.llm.jaccard_join import jaccard_classes
+from kedai.llm.jaccard_join import _unconnected, jaccard_classes, profile_codes, profile_documents
 from kedai.llm.passages import remove_repeats, repeated_paragraphs
 
 
@@ -107,3 +108,19 @@ def test_short_repeated_lines_are_cut_whatever_other_columns_are_called(docs_of,
     after = {r.doc_id: (r.text.split(), r["_id"], r.removed) for r in remove_repeats(docs).collect()}
     assert after == {1: (prose(30, 1).split() + prose(19, 9).split(), "x", "y"), 2: (prose(30, 2).split(), "x", "y")}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_entries_with_the_same_members_are_compared_once(spark):
+    members = spark.createDataFrame([(e, i, 10) for e in range(5) for i in (1, 2, 3)] + [(9, 1, 10), (9, 4, 10)], "entry long, id long, size int")
+    left = _unconnected(members, spark.createDataFrame([(1, 1), (2, 1)], "node long, component long"))
+    assert sorted((r.id, r.part) for r in left.collect()) == [(1, 1), (1, 1), (2, 1), (3, 3), (4, 4)]
+
+
+def test_profile_codes_differ_by_no_more_bits_than_sets_by_shingles(spark, docs_of, prose):
+    words = prose(400).split()
+    texts = {i: " ".join(words[:400 - i] + [f"new{k}" for k in range(i)]) for i in (0, 1, 7, 40, 200)}
+    profiles = profile_documents(docs_of(*texts.items()).select(F.col("doc_id").cast("long").alias("id"), "text"))
+    codes = {r.id: [v % 2**64 for v in r[1:]] for r in profile_codes(profiles).collect()}
+    for i, text in texts.items():
+        apart = sum((x ^ y).bit_count() for x, y in zip(codes[0], codes[i]))
+        assert apart <= len(shingles(texts[0]) ^ shingles(text)) and (apart > 0) == (i > 0)
