@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kedai.llm.components import connected_components
+from kedai.llm.components import checkpointed, connected_components, stored
 from kedai.llm.decontaminate import find_leaks
 from kedai.llm.jaccard_join import _unconnected, jaccard_classes, profile_codes, profile_documents
 from kedai.llm.passages import remove_repeats, repeated_paragraphs
@@ -124,3 +124,16 @@ def test_profile_codes_differ_by_no_more_bits_than_sets_by_shingles(spark, docs_
     for i, text in texts.items():
         apart = sum((x ^ y).bit_count() for x, y in zip(codes[0], codes[i]))
         assert apart <= len(shingles(texts[0]) ^ shingles(text)) and (apart > 0) == (i > 0)
+
+
+def test_finished_steps_keep_no_shuffle_files(spark):
+    def shuffle_files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString(" ").split() if "/shuffle_" in name}
+
+    before = shuffle_files()
+    rows = spark.range(1000).repartition(4, "id")
+    kept = checkpointed(rows)
+    with stored(rows) as table:
+        assert shuffle_files() <= before
+        assert kept.count() == table.count() == 1000
