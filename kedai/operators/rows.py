@@ -50,12 +50,16 @@ def drop_negatives(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(~is_negative(df, cols))
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order_col: str, n_rows: int | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``. NULL keys match.
 
-    An aggregation rather than a window, so every map task reduces a hot key to
-    one row before the shuffle and no single task ever holds a whole key group.
+    An aggregation rather than a window, so no single task ever holds a whole key group.
+    Of a table whose keys hardly repeat, an aggregation holds nearly every row its task reads:
+    with ``n_rows``, about how many ``df`` has, rows are dealt by their keys to tasks of a
+    bounded share before. Without it, every map task reduces a hot key to one row first.
     """
+    if n_rows is not None:
+        df = df.repartition(tasks_for(df.sparkSession, n_rows), *keys)
     rest = [c for c in df.columns if c not in keys and c != order_col]
     # One max_by per column keeps fixed-width buffers, so Spark can hash-aggregate;
     # ``order_col`` is unique, so all of them pick the same row.

@@ -25,7 +25,7 @@ PROMO_OUT = ["line_no"] + S.PROMOTION_COLUMNS
 def order_steps_isolate(n_lines: int) -> list[tuple[str, Callable[[DataFrame], DataFrame]]]:
     """Default order cleaning of ``n_lines`` lines as named steps, each applied to the previous result."""
     return [
-        ("dedup", lambda d: rows.keep_last(d, S.ORDER_DEDUP_KEY, SEQ)),
+        ("dedup", lambda d: rows.keep_last(d, S.ORDER_DEDUP_KEY, SEQ, n_lines)),
         ("missing_measures", lambda d: rows.drop_nulls(d, ["quantity", "sales_date"])),
         ("missing_keys", lambda d: rows.drop_nulls(d, ["order_id", "menu_id"])),
         ("negatives", lambda d: rows.drop_negatives(d, S.ORDER_NUMERIC)),
@@ -91,7 +91,7 @@ def clean_orders_isolate_by(lines: DataFrame, batch_col: str, n_lines: int | Non
     if n_lines is None:
         n_lines = lines.count()
     d = lines.select(*ORDER_OUT, batch_col)
-    d = rows.keep_last(d, S.ORDER_DEDUP_KEY + [batch_col], SEQ)
+    d = rows.keep_last(d, S.ORDER_DEDUP_KEY + [batch_col], SEQ, n_lines)
     d = rows.drop_nulls(d, ["quantity", "sales_date"])
     d = rows.drop_nulls(d, ["order_id", "menu_id"])
     d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC), n_lines)
@@ -102,12 +102,13 @@ def clean_orders_isolate_by(lines: DataFrame, batch_col: str, n_lines: int | Non
 def clean_orders_fill(lines: DataFrame) -> DataFrame:
     """Imputing order cleaning: median quantity, dates filled within an order,
     then invalid rows dropped and dates aligned."""
-    d = rows.keep_last(lines.select(*ORDER_OUT), S.ORDER_DEDUP_KEY, SEQ)
+    n_lines = lines.count()
+    d = rows.keep_last(lines.select(*ORDER_OUT), S.ORDER_DEDUP_KEY, SEQ, n_lines)
     d = fill_medians(d, ["quantity"])
     d = rows.fill_forward_in_group(d, "order_id", SEQ, "sales_date")
     d = rows.drop_nulls(d, ["sales_date"])
     d = rows.drop_nulls(d, ["order_id", "menu_id"])
-    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC), lines.count())
+    d = by_order(rows.drop_negatives(d, S.ORDER_NUMERIC), n_lines)
     return rows.align_to_first(d, "order_id", SEQ, "sales_date")
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from kedai import schemas
 from kedai.jobs import lookups, marts, menu_decisions, sales
 from kedai.operators import rows
 from kedai.plans import cleaning
@@ -26,6 +27,11 @@ JOBS = [
     sales.weekly_sales_trend_by_year,
 ]
 
+#: Jobs whose order lines are dealt by their keys before repeated ones are dropped.
+DEALT_JOBS = [
+    marts.publish_marts,
+]
+
 
 def test_cleaned_lines_are_in_partitions_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(rows, "ROWS_PER_TASK", 20)
@@ -51,3 +57,26 @@ def test_job_spreads_order_lines(spark, sales_dir, monkeypatch, job):
     monkeypatch.setattr(rows, "partition_by", noted)
     job(spark, sales_dir)
     assert set(spread) == {("order_id", 6)}
+
+
+def test_last_rows_are_kept_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(rows, "ROWS_PER_TASK", 20)
+    lines = spark.createDataFrame([(i, i % 150 or None, i) for i in range(200)], "line_no bigint, order_id bigint, quantity bigint")
+    kept = rows.keep_last(lines, ["order_id"], "line_no", 200)
+    assert kept.rdd.getNumPartitions() == 10
+    assert sorted(r.line_no for r in kept.collect()) == list(range(50, 200))
+
+
+@pytest.mark.parametrize("job", DEALT_JOBS, ids=lambda job: job.__name__)
+def test_job_deals_order_lines_before_it_drops_repeated_ones(spark, sales_dir, monkeypatch, job):
+    dealt = []
+    keep_last = rows.keep_last
+
+    def noted(df, keys, order_col, n_rows=None):
+        if keys[:2] == schemas.ORDER_DEDUP_KEY:
+            dealt.append(n_rows)
+        return keep_last(df, keys, order_col, n_rows)
+
+    monkeypatch.setattr(rows, "keep_last", noted)
+    job(spark, sales_dir)
+    assert dealt and None not in dealt
