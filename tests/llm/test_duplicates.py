@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from kedai.llm.components import checkpointed, connected_components, stored
 from kedai.llm.decontaminate import find_leaks
-from kedai.llm.jaccard_join import _unconnected, jaccard_classes, profile_codes, profile_documents
+from kedai.llm.jaccard_join import _unconnected, _with_entries_before, jaccard_classes, profile_codes, profile_documents
 from kedai.llm.passages import remove_repeats, repeated_paragraphs
 
 
@@ -116,6 +116,13 @@ def test_entries_with_the_same_members_are_compared_once(spark):
     assert sorted((r.id, r.part) for r in left.collect()) == [(1, 1), (1, 1), (2, 1), (3, 3), (4, 4)]
 
 
+def test_documents_that_share_many_entries_meet_once(spark):
+    entries = [(e, i) for e in range(40) for i in (1, 2)] + [(e, 1) for e in range(40, 60)] + [(e, 3) for e in range(59, 80)]
+    members = _with_entries_before(spark.createDataFrame(entries, "entry long, id long"))
+    pairs = members.alias("x").join(members.alias("y"), F.expr("x.entry = y.entry and x.id < y.id and not arrays_overlap(x.before, y.before)"))
+    assert sorted(map(tuple, pairs.select("x.id", "y.id").collect())) == [(1, 2), (1, 3)]
+
+
 def test_profile_codes_differ_by_no_more_bits_than_sets_by_shingles(spark, docs_of, prose):
     words = prose(400).split()
     texts = {i: " ".join(words[:400 - i] + [f"new{k}" for k in range(i)]) for i in (0, 1, 7, 40, 200)}
