@@ -1,10 +1,11 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kedai.llm.components import checkpointed, connected_components, stored
 from kedai.llm.decontaminate import find_leaks
 from kedai.llm.jaccard_join import _unconnected, _with_entries_before, jaccard_classes, profile_codes, profile_documents
-from kedai.llm.passages import remove_repeats, repeated_paragraphs
+from kedai.llm.passages import merge_spans, remove_repeats, repeated_paragraphs
 
 
 def shingles(text, n=5):
@@ -123,6 +124,13 @@ def test_documents_that_share_many_entries_meet_once(spark):
     assert sorted(map(tuple, pairs.select("x.id", "y.id").collect())) == [(1, 2), (1, 3)]
 
 
+def test_spans_of_many_documents_are_merged_at_once():
+    spans = [[(5, 9), (0, 2), (2, 4), (6, 7)], [], [(0, 3)], [(8, 9), (1, 8)]]
+    lists = pa.array([[{"start": x, "end": y} for x, y in s] for s in spans], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    merged = [[(x["start"], x["end"]) for x in s] for s in merge_spans(lists).to_pylist()]
+    assert merged == [[(0, 4), (5, 9)], [], [(0, 3)], [(1, 9)]]
+
+
 def test_profile_codes_differ_by_no_more_bits_than_sets_by_shingles(spark, docs_of, prose):
     words = prose(400).split()
     texts = {i: " ".join(words[:400 - i] + [f"new{k}" for k in range(i)]) for i in (0, 1, 7, 40, 200)}
