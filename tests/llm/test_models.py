@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kedai.llm import queries
-from kedai.llm.class_lm import CLASSES, best_classes, fit_class_model, score_texts
+from kedai.llm.class_lm import CLASSES, ENDINGS, best_classes, count_pairs, fit_class_model, number_words, score_texts, values_of_tokens
 from kedai.llm.toxicity import score_toxicity, train_classifier
+from kedai.llm.words import split_words
 from tests.oracle import data_dir
 
 
@@ -41,6 +42,16 @@ def test_every_word_of_five_or_more_has_its_own_class(spark):
     assert np.isclose((10 ** model.steps).sum(1), 1).all() and (model.lexicon.classes < CLASSES - 1).all()
 
 
+def test_texts_are_read_as_numbers_of_words(spark):
+    listed = np.sort(split_words(pa.array(["a b"])).hashes)
+    a, b = np.searchsorted(listed, split_words(pa.array(["a b"])).hashes)
+    tokens = number_words(spark.createDataFrame([("A b a",), ("",), ("b rare",)], "text string"), listed)
+    values = np.zeros(2, np.int64)
+    values[[a, b]] = 0, 1
+    pairs = count_pairs(tokens, values_of_tokens(values, np.full(ENDINGS, 2), 3))
+    assert pairs.tolist() == [[0, 1, 0, 1], [1, 0, 1, 0], [0, 0, 0, 1], [1, 1, 0, 1]]
+
+
 def test_a_word_moves_to_the_class_its_neighbours_expect():
     between = np.zeros((CLASSES, CLASSES))
     between[0, 1] = between[2, 3] = 100
